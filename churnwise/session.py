@@ -28,11 +28,15 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "churnwise", extra: dict | None = None) -> SparkSession:
+                  app_name: str = "churnwise", extra: dict | None = None,
+                  driver_memory: str = "16g") -> SparkSession:
     """Create (or reuse) a session with the package's recommended settings."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local"):
+        # In local mode the driver JVM runs every task.
+        conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for k, v in conf.items():
         builder = builder.config(k, v)
