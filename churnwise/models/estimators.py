@@ -39,10 +39,16 @@ VECTOR = "features"
 SEED = 1234
 MAX_TREE_DEPTH = 30  # the deepest tree Spark grows
 TREE_BINS = 256
+FOREST_BINS = 64
+# Deep trees: keep each row's node id cached between levels instead of
+# shipping the growing trees to every task at every level.
+TREE_MEMORY_MB = 1024
 
 
 def assemble(df: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Add the ``features`` vector and a double ``label`` column."""
+    """Add the ``features`` vector and a double ``label`` column (once)."""
+    if VECTOR in df.columns:
+        return df if "label" in df.columns else df.withColumn("label", F.col(LABEL).cast("double"))
     out = VectorAssembler(inputCols=list(features), outputCol=VECTOR).transform(
         df.withColumns({c: F.col(c).cast("double") for c in features}))
     return out.withColumn("label", F.col(LABEL).cast("double"))
@@ -76,14 +82,16 @@ def _probability(df: DataFrame) -> DataFrame:
 
 def fit_decision_tree(train: DataFrame, depth: int = 6, seed: int = SEED) -> Fitted:
     est = DecisionTreeClassifier(featuresCol=VECTOR, labelCol="label", impurity="gini",
-                                 maxDepth=min(depth, MAX_TREE_DEPTH), maxBins=TREE_BINS, seed=seed)
+                                 maxDepth=min(depth, MAX_TREE_DEPTH), maxBins=TREE_BINS, seed=seed,
+                                 cacheNodeIds=True, maxMemoryInMB=TREE_MEMORY_MB)
     return Fitted(est.fit(_ensure_assembled(train)), _prediction, {"depth": depth})
 
 
 def fit_random_forest(train: DataFrame, trees: int = 15, depth: int = 4, seed: int = SEED) -> Fitted:
     est = RandomForestRegressor(featuresCol=VECTOR, labelCol="label", numTrees=trees,
                                 maxDepth=min(depth, MAX_TREE_DEPTH), featureSubsetStrategy="all",
-                                bootstrap=True, maxBins=TREE_BINS, seed=seed)
+                                bootstrap=True, maxBins=FOREST_BINS, seed=seed,
+                                cacheNodeIds=True, maxMemoryInMB=TREE_MEMORY_MB)
     return Fitted(est.fit(_ensure_assembled(train)), _prediction, {"trees": trees, "depth": depth})
 
 
@@ -163,7 +171,8 @@ def fit_boosted_regressor(train: DataFrame, valid: DataFrame, max_rounds: int =
         return GBTRegressor(featuresCol=VECTOR, labelCol="label", lossType="squared",
                             maxIter=rounds, stepSize=step, maxDepth=depth,
                             minInstancesPerNode=20, maxBins=255, subsamplingRate=1.0,
-                            featureSubsetStrategy="all", seed=seed)
+                            featureSubsetStrategy="all", seed=seed, cacheNodeIds=True,
+                            maxMemoryInMB=TREE_MEMORY_MB)
     model, curve, run, best = _grow_until_stopped(
         make, tr, lambda m: list(m.evaluateEachIteration(va, "squared")), max_rounds, patience)
     return Fitted(model, _prediction, {"curve": curve[:run], "best_round": best, "rounds_run": run})
@@ -178,7 +187,8 @@ def fit_boosted_classifier(train: DataFrame, valid: DataFrame, max_rounds: int =
     def make(rounds):
         return GBTClassifier(featuresCol=VECTOR, labelCol="label", lossType="logistic",
                              maxIter=rounds, stepSize=step, maxDepth=depth, maxBins=255,
-                             subsamplingRate=1.0, featureSubsetStrategy="all", seed=seed)
+                             subsamplingRate=1.0, featureSubsetStrategy="all", seed=seed,
+                             cacheNodeIds=True, maxMemoryInMB=TREE_MEMORY_MB)
     # Spark's logistic boosting loss is twice the mean log loss of its probabilities.
     model, curve, run, best = _grow_until_stopped(
         make, tr, lambda m: [v / 2.0 for v in m.evaluateEachIteration(va)], max_rounds, patience)
