@@ -14,8 +14,9 @@ with one skew-proof plan:
    The aggregation is combined map-side, so a hot key costs one row per task.
 2. The fact source is left-joined to that table. This join's only skew is on
    its left, streamed side, which adaptive execution splits.
-3. Side keys absent from the fact source are added through an anti join with
-   the fact source's distinct keys (again pre-aggregated map-side).
+3. The fact source's keys enter the same aggregation as a presence flag, so
+   side keys absent from the fact source are a filter on the same shuffled
+   table (no second pass over the side sources).
 4. Rows are repeated by the product of the side copy counts.
 """
 
@@ -46,7 +47,9 @@ def collapse_copies(sides: dict[str, DataFrame], key: str) -> DataFrame:
             sel.append((F.col(c) if n2 == n else F.lit(None).cast(t)).alias(c))
         for n2 in sides:
             sel.append(F.lit(1 if n2 == n else 0).alias(_copy_count(n2)))
-        part = df.select(*sel)
+        # Keys are never null in the sources; the explicit filter also makes the
+        # two uses of this table plan identically, so Spark shuffles it once.
+        part = df.where(F.col(key).isNotNull()).select(*sel)
         stacked = part if stacked is None else stacked.unionByName(part)
     aggs = [F.max(c).alias(c) for _, c, _ in all_cols]
     aggs += [F.sum(_copy_count(n)).alias(_copy_count(n)) for n in sides]
@@ -65,10 +68,13 @@ def outer_join_on_key(fact: DataFrame, sides: dict[str, DataFrame], key: str,
     The result has the key once, then the fact columns, then each side's
     columns, in the given order if ``column_order`` is set.
     """
-    side_table = collapse_copies(sides, key)
-    fact_keys = fact.select(key).distinct()
-    matched = fact.join(side_table, on=key, how="left")
-    unmatched = side_table.join(fact_keys, on=key, how="left_anti")
+    # The fact source's keys join the same aggregation as a flag, so the side
+    # table is shuffled once and serves both the matched and the side-only rows.
+    fact_name = "__fact"
+    side_table = collapse_copies({**sides, fact_name: fact.select(key)}, key)
+    in_fact = F.col(_copy_count(fact_name)) > 0
+    matched = fact.join(side_table.where(in_fact), on=key, how="left")
+    unmatched = side_table.where(~in_fact)
     both = matched.unionByName(unmatched, allowMissingColumns=True)
     copies = F.lit(1)
     for n in sides:
