@@ -54,6 +54,12 @@ def assemble(df: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     return out.withColumn("label", F.col(LABEL).cast("double"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """At least one partition per core, so a single fit uses the whole cluster."""
+    n = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= n else df.repartition(n)
+
+
 def _ensure_assembled(df: DataFrame) -> DataFrame:
     return df if VECTOR in df.columns else assemble(df)
 
@@ -103,7 +109,7 @@ def fit_linear_regression(train: DataFrame, intercept: bool = True) -> Fitted:
 
 
 def fit_logistic_regression(train: DataFrame, c: float = 10.0, penalty: str = "l2",
-                            balanced: bool = True, max_iter: int = 100) -> Fitted:
+                            balanced: bool = True, max_iter: int = 100, tol: float = 1e-4) -> Fitted:
     """Logistic regression minimising C * sum(w * loss) + penalty(beta).
 
     Spark minimises mean(w * loss) + regParam * penalty, so regParam is
@@ -121,7 +127,7 @@ def fit_logistic_regression(train: DataFrame, c: float = 10.0, penalty: str = "l
     est = LogisticRegression(featuresCol=VECTOR, labelCol="label", weightCol="weight",
                              regParam=reg, elasticNetParam=1.0 if penalty == "l1" else 0.0,
                              standardization=False, fitIntercept=True, maxIter=max_iter,
-                             threshold=0.5)
+                             tol=tol, threshold=0.5)
     return Fitted(est.fit(df), _prediction, {"c": c, "penalty": penalty, "balanced": balanced})
 
 

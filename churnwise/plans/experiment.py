@@ -11,6 +11,8 @@ tables, preparing the data once.
 
 from __future__ import annotations
 
+import logging
+import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -25,6 +27,8 @@ from churnwise.operators.metrics import roc_auc_value
 from churnwise.plans import features as fe
 from churnwise.session import checkpoint_dir, materialize
 
+log = logging.getLogger(__name__)
+
 MODELS = ["decision_tree", "random_forest", "linear_regression", "boosted_regressor",
           "logistic_regression", "boosted_classifier", "knn", "mlp"]
 LABEL_SCORED = {"decision_tree", "logistic_regression"}
@@ -46,8 +50,9 @@ class Prepared:
 def prepare(spark: SparkSession, folder: str) -> Prepared:
     """Build, scale and cache the training sets and the three samplings once."""
     sets = fe.training_sets_for(spark, folder)
-    valid = materialize(est.assemble(sets.valid))
-    train = {s: materialize(est.assemble(fe.resample(sets.train, s))) for s in fe.SAMPLINGS}
+    valid = materialize(est.spread(est.assemble(sets.valid)))
+    train = {s: materialize(est.spread(est.assemble(fe.resample(sets.train, s))))
+             for s in fe.SAMPLINGS}
     return Prepared(sets, train, valid)
 
 
@@ -86,9 +91,9 @@ def fit_fixed(name: str, train: DataFrame, valid: DataFrame):
 def model_scores(spark: SparkSession, folder: str, name: str, sampling: str = "original") -> DataFrame:
     """Validation rows scored by one model family trained under one sampling."""
     ts = fe.training_sets_for(spark, folder)
-    train = est.assemble(fe.resample(ts.train, sampling))
-    valid = est.assemble(ts.valid)
-    return fit_fixed(name, materialize(train), materialize(valid))(valid)
+    train = materialize(est.spread(est.assemble(fe.resample(ts.train, sampling))))
+    valid = materialize(est.spread(est.assemble(ts.valid)))
+    return fit_fixed(name, train, valid)(valid)
 
 
 def _query(name: str) -> Callable[[SparkSession, str], DataFrame]:
@@ -206,45 +211,76 @@ def _auc(scored: DataFrame) -> float | None:
     return roc_auc_value(scored, est.LABEL, "score")
 
 
-def comparison_rows(p: Prepared) -> list:
-    """(model, sampling, auc, score_kind) for the 8 families under the 3 samplings."""
-    rows = []
-    va = p.valid
-    # Decision tree: depth by validation AUC of the predicted class.
-    sweep = {}
-    for r in _depth_sweep_rows(p):
-        sweep.setdefault(r[0], []).append(r)
-    for s in fe.SAMPLINGS:
-        best = [r for r in sweep[s] if r[3]][0]
-        rows.append(("decision_tree", s, best[2]))
-    # Random forest: trees and depth by 3-fold MSE.
+def _decision_tree_cells(p: Prepared) -> list:
+    # Depth by validation AUC of the predicted class.
+    rows = _depth_sweep_rows(p)
+    return [("decision_tree", r[0], r[2]) for r in rows if r[3]]
+
+
+def _forest_cells(p: Prepared) -> list:
+    # Trees and depth by 3-fold MSE, then refitted on the whole sampling.
+    out = []
     forest = _forest_rows(p)
     for s in fe.SAMPLINGS:
         t, d = [(r[1], r[2]) for r in forest if r[0] == s and r[4]][0]
-        rows.append(("random_forest", s, _auc(est.fit_random_forest(p.train[s], t, d).score(va))))
-    # Linear regression: intercept chosen once on the original training rows.
+        out.append(("random_forest", s, _auc(est.fit_random_forest(p.train[s], t, d).score(p.valid))))
+    return out
+
+
+def _linear_cells(p: Prepared) -> list:
+    # Intercept chosen once, on the original training rows.
     intercept = [r[0] for r in _linear_rows(p) if r[2]][0]
-    for s in fe.SAMPLINGS:
-        rows.append(("linear_regression", s,
-                     _auc(est.fit_linear_regression(p.train[s], intercept).score(va))))
-    for s in fe.SAMPLINGS:
-        rows.append(("boosted_regressor", s,
-                     _auc(est.fit_boosted_regressor(p.train[s], va).score(va))))
-    # Logistic regression: C and penalty by 5-fold accuracy, refitted with balanced weights.
+    return [("linear_regression", s,
+             _auc(est.fit_linear_regression(p.train[s], intercept).score(p.valid)))
+            for s in fe.SAMPLINGS]
+
+
+def _logistic_cells(p: Prepared) -> list:
+    # C and penalty by 5-fold accuracy, refitted with balanced weights.
+    out = []
     logistic = _logistic_rows(p)
     for s in fe.SAMPLINGS:
         c, pen = [(r[1], r[2]) for r in logistic if r[0] == s and r[4]][0]
-        rows.append(("logistic_regression", s,
-                     _auc(est.fit_logistic_regression(p.train[s], c, pen, balanced=True).score(va))))
-    for s in fe.SAMPLINGS:
-        rows.append(("boosted_classifier", s,
-                     _auc(est.fit_boosted_classifier(p.train[s], va).score(va))))
-    for s in fe.SAMPLINGS:
-        rows.append(("knn", s, _auc(knn_scores(p.train[s], va, fe.FEATURES,
-                                               fe.CONTINUOUS_FEATURES, KNN_K))))
-    for s in fe.SAMPLINGS:
-        rows.append(("mlp", s, _auc(est.fit_mlp(p.train[s]).score(va))))
-    return [(m, s, a, "label" if m in LABEL_SCORED else "score") for m, s, a in rows]
+        fitted = est.fit_logistic_regression(p.train[s], c, pen, balanced=True)
+        out.append(("logistic_regression", s, _auc(fitted.score(p.valid))))
+    return out
+
+
+def _simple_cells(name: str, fit: Callable) -> Callable[[Prepared], list]:
+    def run(p: Prepared) -> list:
+        return [(name, s, _auc(fit(p, s))) for s in fe.SAMPLINGS]
+    return run
+
+
+FAMILY_CELLS = [
+    _decision_tree_cells,
+    _forest_cells,
+    _linear_cells,
+    _simple_cells("boosted_regressor",
+                  lambda p, s: est.fit_boosted_regressor(p.train[s], p.valid).score(p.valid)),
+    _logistic_cells,
+    _simple_cells("boosted_classifier",
+                  lambda p, s: est.fit_boosted_classifier(p.train[s], p.valid).score(p.valid)),
+    _simple_cells("knn", lambda p, s: knn_scores(p.train[s], p.valid, fe.FEATURES,
+                                                 fe.CONTINUOUS_FEATURES, KNN_K)),
+    _simple_cells("mlp", lambda p, s: est.fit_mlp(p.train[s]).score(p.valid)),
+]
+
+
+def comparison_rows(p: Prepared, parallelism: int = 4) -> list:
+    """(model, sampling, auc, score_kind) for the 8 families under the 3 samplings.
+
+    Families are tuned and fitted concurrently; each submits its own Spark jobs.
+    """
+    def timed(fn):
+        t0 = time.perf_counter()
+        out = fn(p)
+        log.info("%s: %.1f s", getattr(fn, "__name__", "family"), time.perf_counter() - t0)
+        return out
+    cells = [c for part in tuning.parallel_map(timed, FAMILY_CELLS, parallelism) for c in part]
+    order = {m: i for i, m in enumerate(MODELS)}
+    cells.sort(key=lambda r: (order[r[0]], fe.SAMPLINGS.index(r[1])))
+    return [(m, s, a, "label" if m in LABEL_SCORED else "score") for m, s, a in cells]
 
 
 def _write_table(df: DataFrame, name: str) -> DataFrame:
