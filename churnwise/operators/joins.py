@@ -12,8 +12,10 @@ with one skew-proof plan:
 1. The side sources, whose rows for one key are all copies of each other, are
    stacked and aggregated to one row per key with a copy count per source.
    The aggregation is combined map-side, so a hot key costs one row per task.
-2. The fact source is left-joined to that table. This join's only skew is on
-   its left, streamed side, which adaptive execution splits.
+2. The fact source is left-joined to that table. Keys holding a large share
+   of the fact rows (``hot_keys``, a list of bounded size) are joined to a
+   broadcast of their side rows instead, so their rows never go through a
+   shuffle; the remaining keys use a sort-merge join.
 3. The fact source's keys enter the same aggregation as a presence flag, so
    side keys absent from the fact source are a filter on the same shuffled
    table (no second pass over the side sources).
@@ -61,19 +63,46 @@ def _repeat_by(df: DataFrame, times: Column) -> DataFrame:
     return df.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), times))).drop("__copy")
 
 
+def hot_keys(fact: DataFrame, key: str, min_rows: int = 100_000,
+             max_keys: int = 10_000) -> list:
+    """Keys holding more than ``max(min_rows, n / max_keys)`` of the ``n`` fact rows.
+
+    At most ``max_keys`` keys can pass that threshold, so the list brought to
+    the driver (and the side rows later broadcast for these keys) has a proven
+    size bound. Counting is aggregated map-side.
+    """
+    n = fact.count()
+    threshold = max(min_rows, -(-n // max_keys))
+    counts = fact.groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
+    rows = counts.where(F.col("__rows") > threshold).select(key).limit(max_keys + 1).collect()
+    return [r[0] for r in rows]
+
+
 def outer_join_on_key(fact: DataFrame, sides: dict[str, DataFrame], key: str,
-                      column_order: Sequence[str] | None = None) -> DataFrame:
+                      column_order: Sequence[str] | None = None,
+                      hot: Sequence | None = None) -> DataFrame:
     """Full outer join of ``fact`` and every side source on ``key`` (exact text match).
 
     The result has the key once, then the fact columns, then each side's
-    columns, in the given order if ``column_order`` is set.
+    columns, in the given order if ``column_order`` is set. Fact rows of the
+    ``hot`` keys (see ``hot_keys``) are joined to a broadcast of their few side
+    rows where they are read, so no task receives a hot key's rows.
     """
     # The fact source's keys join the same aggregation as a flag, so the side
     # table is shuffled once and serves both the matched and the side-only rows.
     fact_name = "__fact"
     side_table = collapse_copies({**sides, fact_name: fact.select(key)}, key)
     in_fact = F.col(_copy_count(fact_name)) > 0
-    matched = fact.join(side_table.where(in_fact), on=key, how="left")
+    if hot:
+        is_hot = F.col(key).isin(list(hot))
+        cold = F.coalesce(~is_hot, F.lit(True))
+        # At most len(hot) rows, bounded by hot_keys.
+        hot_sides = F.broadcast(side_table.where(in_fact & is_hot))
+        matched = (fact.where(is_hot).join(hot_sides, on=key, how="left")
+                   .unionByName(fact.where(cold).join(side_table.where(in_fact & cold),
+                                                      on=key, how="left")))
+    else:
+        matched = fact.join(side_table.where(in_fact), on=key, how="left")
     unmatched = side_table.where(~in_fact)
     both = matched.unionByName(unmatched, allowMissingColumns=True)
     copies = F.lit(1)

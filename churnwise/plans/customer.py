@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.functions import derived, parsing
-from churnwise.operators.joins import outer_join_on_key
+from churnwise.operators.joins import hot_keys, outer_join_on_key
 from churnwise.sources.tables import KEY, SCHEMAS, Sources, read_sources
 
 RAW_COLUMNS = [KEY] + [f.name for n in SCHEMAS for f in SCHEMAS[n].fields if f.name != KEY]
@@ -68,14 +68,17 @@ CUSTOMER_COLUMNS = [
 ]
 
 
-def consolidate(sources: Sources) -> DataFrame:
+def consolidate(sources: Sources, hot_key_min_rows: int = 100_000) -> DataFrame:
     """Full outer join of the four raw sources on ``customerID``, values left raw.
 
     A key with k rows in one source and m in another gives k*m rows; a key
-    missing from a source gives nulls in that source's columns.
+    missing from a source gives nulls in that source's columns. Keys with more
+    than ``hot_key_min_rows`` contract rows (such as a house account) are
+    joined without a shuffle.
     """
     sides = {"internet": sources.internet, "personal": sources.personal, "phone": sources.phone}
-    return outer_join_on_key(sources.contract, sides, KEY, column_order=RAW_COLUMNS)
+    hot = hot_keys(sources.contract, KEY, min_rows=hot_key_min_rows)
+    return outer_join_on_key(sources.contract, sides, KEY, column_order=RAW_COLUMNS, hot=hot)
 
 
 def type_contract_columns(df: DataFrame) -> DataFrame:
@@ -110,9 +113,9 @@ def clean_customers(joined: DataFrame) -> DataFrame:
     return df.select(*CUSTOMER_COLUMNS)
 
 
-def build_customer_view(sources: Sources) -> DataFrame:
+def build_customer_view(sources: Sources, hot_key_min_rows: int = 100_000) -> DataFrame:
     """The customer table from already loaded raw sources."""
-    return clean_customers(consolidate(sources))
+    return clean_customers(consolidate(sources, hot_key_min_rows))
 
 
 def consolidate_customers(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,3 +80,16 @@ def test_unparseable_begin_date_fails(spark):
         {"BeginDate": "begin_date", "EndDate": "end_date", "TotalCharges": "total_charges"})
     with pytest.raises(Exception):
         type_contract_columns(df).collect()
+
+
+def test_hot_keys_join_without_shuffle_gives_the_same_rows(spark, small):
+    from churnwise.plans.customer import consolidate
+    from churnwise.sources.tables import read_sources
+    from tests.oracle import normalized
+    src = read_sources(spark, small)
+    hot_path = consolidate(src, hot_key_min_rows=50)
+    plain = consolidate(src, hot_key_min_rows=10**9)
+    assert normalized(hot_path.collect()) == normalized(plain.collect())
+    hot_path.collect()
+    plan = hot_path._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
