@@ -253,3 +253,41 @@ churned_tenure_distribution = _from_folder(churned_tenure_distribution_from)
 charges_pivot = _from_folder(charges_pivot_from)
 value_counts = _from_folder(value_counts_from)
 end_date_values = _from_folder(end_date_values_from)
+
+
+# Tenure bands in months: (label, lower bound inclusive, upper bound exclusive).
+TENURE_BANDS = [
+    ("before start", None, 0),
+    ("0-4", 0, 5),
+    ("5-11", 5, 12),
+    ("12-23", 12, 24),
+    ("24-47", 24, 48),
+    ("48+", 48, None),
+]
+
+
+def tenure_band(c: str = "tenure_months") -> Column:
+    """The tenure band of a row (null tenure gives null)."""
+    expr = None
+    for label, lo, hi in TENURE_BANDS:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col(c) >= lo)
+        if hi is not None:
+            cond = cond & (F.col(c) < hi)
+        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+    return expr
+
+
+def tenure_band_churn_from(cv: DataFrame) -> DataFrame:
+    """Rows, churned rows, churn rate and revenue per tenure band (early churn at a glance)."""
+    return (cv.where(F.col("tenure_months").isNotNull())
+            .groupBy(tenure_band().alias("tenure_band"))
+            .agg(F.count(F.lit(1)).alias("customers"),
+                 F.sum("churned").cast("bigint").alias("churned_customers"),
+                 money_sum("total_charges").alias("revenue"))
+            .withColumn("churn_rate", F.col("churned_customers") / F.col("customers"))
+            .select("tenure_band", "customers", "churned_customers", "churn_rate", "revenue"))
+
+
+tenure_band_churn = _from_folder(tenure_band_churn_from)
