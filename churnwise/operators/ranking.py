@@ -58,7 +58,7 @@ def row_hash(seed: int, cols: Sequence[str]) -> Column:
 
 
 def seeded_ranks(df: DataFrame, seed: int, cols: Sequence[str] | None = None,
-                 bucket_bits: int = 12) -> DataFrame:
+                 bucket_bits: int = 16) -> DataFrame:
     """Distinct rows of ``df`` with ``__copies`` and a block of seeded ranks.
 
     Returns one row per distinct row with ``__copies`` (its multiplicity),

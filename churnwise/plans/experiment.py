@@ -125,9 +125,10 @@ def approx_knn_classifier(spark: SparkSession, folder: str, sampling: str = "ori
 # Tuning reports.
 
 def _depth_sweep_rows(p: Prepared) -> list:
+    results = tuning.parallel_map(lambda s: tuning.depth_sweep(p.train[s], p.valid),
+                                  fe.SAMPLINGS, len(fe.SAMPLINGS))
     rows = []
-    for s in fe.SAMPLINGS:
-        res = tuning.depth_sweep(p.train[s], p.valid)
+    for s, res in zip(fe.SAMPLINGS, results):
         best = tuning.best_index([a for _, a in res])
         rows += [(s, d, a, i == best) for i, (d, a) in enumerate(res)]
     return rows
@@ -139,10 +140,12 @@ def depth_sweep_from(p: Prepared) -> DataFrame:
 
 
 def _forest_rows(p: Prepared) -> list:
-    rows = []
-    for s in fe.SAMPLINGS:
+    def search(s):
         grid = tuning.FOREST_GRID["original" if s == "original" else "resampled"]
-        res = tuning.grid_search_forest(p.train[s], grid)
+        return tuning.grid_search_forest(p.train[s], grid)
+    results = tuning.parallel_map(search, fe.SAMPLINGS, len(fe.SAMPLINGS))
+    rows = []
+    for s, res in zip(fe.SAMPLINGS, results):
         best = tuning.best_index([m for _, _, m in res], higher_is_better=False)
         rows += [(s, t, d, m, i == best) for i, (t, d, m) in enumerate(res)]
     return rows
@@ -165,9 +168,10 @@ def grid_search_linear_from(p: Prepared) -> DataFrame:
 
 
 def _logistic_rows(p: Prepared) -> list:
+    results = tuning.parallel_map(lambda s: tuning.grid_search_logistic(p.train[s]),
+                                  fe.SAMPLINGS, len(fe.SAMPLINGS))
     rows = []
-    for s in fe.SAMPLINGS:
-        res = tuning.grid_search_logistic(p.train[s])
+    for s, res in zip(fe.SAMPLINGS, results):
         best = tuning.best_index([a for _, _, a in res])
         rows += [(s, c, pen, a, i == best) for i, (c, pen, a) in enumerate(res)]
     return rows
@@ -248,7 +252,9 @@ def _logistic_cells(p: Prepared) -> list:
 
 def _simple_cells(name: str, fit: Callable) -> Callable[[Prepared], list]:
     def run(p: Prepared) -> list:
-        return [(name, s, _auc(fit(p, s))) for s in fe.SAMPLINGS]
+        aucs = tuning.parallel_map(lambda s: _auc(fit(p, s)), fe.SAMPLINGS, len(fe.SAMPLINGS))
+        return [(name, s, a) for s, a in zip(fe.SAMPLINGS, aucs)]
+    run.__name__ = name
     return run
 
 
@@ -267,7 +273,7 @@ FAMILY_CELLS = [
 ]
 
 
-def comparison_rows(p: Prepared, parallelism: int = 4) -> list:
+def comparison_rows(p: Prepared, parallelism: int = 8) -> list:
     """(model, sampling, auc, score_kind) for the 8 families under the 3 samplings.
 
     Families are tuned and fitted concurrently; each submits its own Spark jobs.

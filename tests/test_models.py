@@ -36,18 +36,21 @@ def test_linear_regression_matches_numpy(sets):
 
 
 def test_exact_neighbours_match_brute_force(spark, sets):
+    from collections import Counter
     k = 25
-    train, valid = sets.train, sets.valid.limit(60)
-    got = {r["customer_id"]: r["score"] for r in
-           knn_scores(train, valid, fe.FEATURES, fe.CONTINUOUS_FEATURES, k).collect()}
+    train, valid = sets.train, sets.valid
+    got = Counter((r["customer_id"], round(r["score"], 9)) for r in
+                  knn_scores(train, valid, fe.FEATURES, fe.CONTINUOUS_FEATURES, k).collect())
     tr = train.toPandas()
     X = tr[fe.FEATURES].to_numpy(float)
     y = tr["churned"].to_numpy()
     ids = tr["customer_id"].to_numpy()
+    want = Counter()
     for _, r in valid.toPandas().iterrows():
         d = ((X - r[fe.FEATURES].to_numpy(float)) ** 2).sum(1)
         order = np.lexsort((y, ids, d))[:k]
-        assert got[r["customer_id"]] == pytest.approx(y[order].mean())
+        want[(r["customer_id"], round(float(y[order].mean()), 9))] += 1
+    assert got == want
 
 
 @pytest.mark.parametrize("name", ["decision_tree", "random_forest", "linear_regression",
