@@ -11,9 +11,9 @@ tables, preparing the data once.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import time
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -289,20 +289,43 @@ def comparison_rows(p: Prepared, parallelism: int = 8) -> list:
     return [(m, s, a, "label" if m in LABEL_SCORED else "score") for m, s, a in cells]
 
 
-def _write_table(df: DataFrame, name: str) -> DataFrame:
-    """Write a small result table to the checkpoint folder, when one is configured."""
-    base = checkpoint_dir(df.sparkSession)
+def input_fingerprint(spark: SparkSession, folder: str) -> str:
+    """A digest of the raw tables' files (path, size, modification time)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for name in fe.SOURCE_TABLES:
+        for f in sorted(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").inputFiles()):
+            path = jvm.org.apache.hadoop.fs.Path(f)
+            st = path.getFileSystem(conf).getFileStatus(path)
+            parts.append(f"{f}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:32]
+
+
+def _comparison_path(spark: SparkSession, folder: str) -> str | None:
+    base = checkpoint_dir(spark)
     if not base:
-        return df
-    path = f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    df.coalesce(1).write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+        return None
+    return f"{base.rstrip('/')}/model_comparison/{input_fingerprint(spark, folder)}"
+
 
+def _written(spark: SparkSession, path: str | None) -> bool:
+    if not path:
+        return False
+    jvm = spark.sparkContext._jvm
+    done = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
 
-def model_comparison_from(p: Prepared) -> DataFrame:
-    df = _results_frame(p.valid.sparkSession, comparison_rows(p),
+
+def model_comparison_from(p: Prepared, path: str | None = None) -> DataFrame:
+    """The 24-cell comparison; written to ``path`` (one small file) when given."""
+    spark = p.valid.sparkSession
+    df = _results_frame(spark, comparison_rows(p),
                         "model string, sampling string, auc double, score_kind string")
-    return _write_table(df, "model_comparison")
+    if not path:
+        return df
+    df.coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def report_from_comparison(comparison: DataFrame) -> DataFrame:
@@ -353,8 +376,8 @@ def at_risk_from(scores: DataFrame, top: int = 1000) -> DataFrame:
     return head.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def train_and_report_from(p: Prepared) -> DataFrame:
-    comparison = model_comparison_from(p)
+def train_and_report_from(p: Prepared, path: str | None = None) -> DataFrame:
+    comparison = model_comparison_from(p, path)
     report = report_from_comparison(comparison)
     f = fit_final(p)
     spark = p.valid.sparkSession
@@ -363,14 +386,30 @@ def train_and_report_from(p: Prepared) -> DataFrame:
     return report.unionByName(final_row.select("model", "sampling", F.bround("auc", 2).alias("auc")))
 
 
-model_comparison = _with_prepared(model_comparison_from)
 final_model = _with_prepared(final_model_from)
 score_customers = _with_prepared(score_customers_from)
-train_and_report = _with_prepared(train_and_report_from)
+
+
+def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Tune, fit and score the 24 cells; the table is written under the checkpoint folder,
+    keyed by a digest of the input files."""
+    return model_comparison_from(prepare(spark, folder), _comparison_path(spark, folder))
+
+
+def train_and_report(spark: SparkSession, folder: str) -> DataFrame:
+    """From the raw tables to the eight-model report and the final model, preparing data once."""
+    return train_and_report_from(prepare(spark, folder), _comparison_path(spark, folder))
 
 
 def model_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Model comparison reduced to each family's reported sampling."""
+    """The comparison reduced to each family's reported sampling.
+
+    Reads the comparison table already written for the same input files, if
+    there is one; otherwise runs the comparison (and writes it).
+    """
+    path = _comparison_path(spark, folder)
+    if _written(spark, path):
+        return report_from_comparison(spark.read.parquet(path))
     return report_from_comparison(model_comparison(spark, folder))
 
 
