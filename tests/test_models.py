@@ -64,3 +64,12 @@ def test_models_beat_chance(sets, name):
     assert auc > 0.6, (name, auc)
     if name in ("decision_tree", "logistic_regression"):
         assert scored.where("score NOT IN (0.0, 1.0)").count() == 0
+
+
+def test_depth_sweep_equals_separate_fits(sets):
+    from churnwise.models import tuning
+    train, valid = est.assemble(sets.train), est.assemble(sets.valid)
+    swept = dict(tuning.depth_sweep(train, valid, depths=[1, 3, 5, 8]))
+    for d in (1, 3, 5, 8):
+        separate = roc_auc_value(est.fit_decision_tree(train, d).score(valid), "churned", "score")
+        assert swept[d] == pytest.approx(separate, abs=1e-12)
