@@ -10,7 +10,6 @@ simply contributes as many rows as its ranks allow.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame

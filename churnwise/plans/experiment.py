@@ -60,10 +60,6 @@ def _results_frame(spark: SparkSession, rows: list, schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def _scored(fitted: est.Fitted, valid: DataFrame) -> DataFrame:
-    return fitted.score(valid)
-
-
 # --------------------------------------------------------------------------------------
 # Single models with their stated parameters.
 
