@@ -78,6 +78,20 @@ class Fitted:
         return out.select(KEY, LABEL, F.col("score").cast("double").alias("score"))
 
 
+@dataclass
+class BoostedFit:
+    """A boosting fit that scores with the trees up to its best round."""
+
+    model: object
+    scorer: object
+    info: dict = field(default_factory=dict)
+
+    def score(self, df: DataFrame) -> DataFrame:
+        """``(customer_id, churned, score)`` for every row of ``df``."""
+        out = self.scorer.score(df)
+        return out.select(KEY, LABEL, F.col("score").cast("double").alias("score"))
+
+
 def _prediction(df: DataFrame) -> DataFrame:
     return df.withColumn("score", F.col("prediction"))
 
@@ -151,8 +165,8 @@ def _grow_until_stopped(make, train, curve_of, max_rounds, patience, start=None)
     """Fit boosting rounds until the patience rule stops (or ``max_rounds``).
 
     Rounds are added by refitting with twice as many, since boosting without
-    subsampling is deterministic: a longer fit begins with the same trees. The
-    model returned has exactly the best round's trees.
+    subsampling is deterministic: a longer fit begins with the same trees.
+    Returns the fit, the loss curve, the rounds run and the best round.
     """
     rounds = min(max_rounds, start or max(2 * patience + 5, 1))
     while True:
@@ -162,11 +176,21 @@ def _grow_until_stopped(make, train, curve_of, max_rounds, patience, start=None)
         if run < len(curve) or len(curve) >= max_rounds:
             break
         rounds = min(max_rounds, rounds * 2)
-    if best != len(curve):
-        model = make(best).fit(train)
     return model, curve, run, best
 
 
+class _FirstRounds:
+    """A boosting fit scored with its first ``rounds`` trees only."""
+
+    def __init__(self, model, rounds: int, probability: bool):
+        self.model, self.rounds, self.probability = model, rounds, probability
+
+    def score(self, df: DataFrame) -> DataFrame:
+        from churnwise.models.trees import score_first_trees
+        return score_first_trees(self.model, self.rounds, _ensure_assembled(df), FEATURES,
+                                 [KEY, LABEL], self.probability)
+
+
 def fit_boosted_regressor(train: DataFrame, valid: DataFrame, max_rounds: int = 100,
                           patience: int = 10, step: float = 0.1, depth: int = 5,
                           seed: int = SEED) -> Fitted:
@@ -181,7 +205,8 @@ def fit_boosted_regressor(train: DataFrame, valid: DataFrame, max_rounds: int =
                             maxMemoryInMB=TREE_MEMORY_MB)
     model, curve, run, best = _grow_until_stopped(
         make, tr, lambda m: list(m.evaluateEachIteration(va, "squared")), max_rounds, patience)
-    return Fitted(model, _prediction, {"curve": curve[:run], "best_round": best, "rounds_run": run})
+    return BoostedFit(model, _FirstRounds(model, best, probability=False),
+                      {"curve": curve[:run], "best_round": best, "rounds_run": run})
 
 
 def fit_boosted_classifier(train: DataFrame, valid: DataFrame, max_rounds: int = 100,
@@ -198,7 +223,8 @@ def fit_boosted_classifier(train: DataFrame, valid: DataFrame, max_rounds: int =
     # Spark's logistic boosting loss is twice the mean log loss of its probabilities.
     model, curve, run, best = _grow_until_stopped(
         make, tr, lambda m: [v / 2.0 for v in m.evaluateEachIteration(va)], max_rounds, patience)
-    return Fitted(model, _probability, {"curve": curve[:run], "best_round": best, "rounds_run": run})
+    return BoostedFit(model, _FirstRounds(model, best, probability=True),
+                      {"curve": curve[:run], "best_round": best, "rounds_run": run})
 
 
 def fit_mlp(train: DataFrame, hidden: Sequence[int] = (100, 50), seed: int = SEED,

@@ -73,3 +73,17 @@ def test_depth_sweep_equals_separate_fits(sets):
     for d in (1, 3, 5, 8):
         separate = roc_auc_value(est.fit_decision_tree(train, d).score(valid), "churned", "score")
         assert swept[d] == pytest.approx(separate, abs=1e-12)
+
+
+def test_boosting_scores_with_its_best_round(sets):
+    from pyspark.ml.regression import GBTRegressor
+    train, valid = est.assemble(sets.train), est.assemble(sets.valid)
+    fitted = est.fit_boosted_regressor(train, valid, max_rounds=30, patience=3)
+    best = fitted.info["best_round"]
+    assert len(fitted.info["curve"]) == fitted.info["rounds_run"]
+    ref = GBTRegressor(featuresCol="features", labelCol="label", maxIter=best, stepSize=0.1,
+                       maxDepth=5, minInstancesPerNode=20, maxBins=255, subsamplingRate=1.0,
+                       featureSubsetStrategy="all", seed=est.SEED).fit(train)
+    want = sorted((r["customer_id"], round(r["prediction"], 9)) for r in ref.transform(valid).collect())
+    got = sorted((r["customer_id"], round(r["score"], 9)) for r in fitted.score(valid).collect())
+    assert got == want
