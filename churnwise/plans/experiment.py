@@ -26,6 +26,7 @@ from churnwise.models.knn import knn_scores
 from churnwise.operators.metrics import roc_auc_value
 from churnwise.plans import features as fe
 from churnwise.session import checkpoint_dir, materialize
+from churnwise.sources.tables import SOURCE_NAMES
 
 log = logging.getLogger(__name__)
 
@@ -290,7 +291,7 @@ def input_fingerprint(spark: SparkSession, folder: str) -> str:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = []
-    for name in fe.SOURCE_TABLES:
+    for name in SOURCE_NAMES:
         for f in sorted(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").inputFiles()):
             path = jvm.org.apache.hadoop.fs.Path(f)
             st = path.getFileSystem(conf).getFileStatus(path)

@@ -37,7 +37,6 @@ LABEL = "churned"
 KEY = "customer_id"
 FEATURE_TABLE_COLUMNS = [KEY] + FEATURES + [LABEL]
 
-SOURCE_TABLES = ["contract", "internet", "personal", "phone"]
 SPLIT_SEED = 12345
 SAMPLE_SEED = 1234
 VALID_SHARE = 0.25
