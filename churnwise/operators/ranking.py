@@ -68,10 +68,12 @@ def seeded_ranks(df: DataFrame, seed: int, cols: Sequence[str] | None = None,
     cols = list(cols or df.columns)
     distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
     h = row_hash(seed, cols)
-    keyed = distinct.withColumns({
+    # Written once: both the bucket sizes and the ranking window read it, and
+    # without this the whole upstream plan would run twice.
+    keyed = materialize(distinct.withColumns({
         "__h": h,
         "__bucket": F.shiftrightunsigned(h, 64 - bucket_bits).cast("int"),
-    })
+    }))
     # Bucket sizes: at most 2**bucket_bits rows, so the prefix sum runs on a small table.
     sizes = keyed.groupBy("__bucket").agg(F.sum("__copies").alias("__bucket_rows"))
     all_buckets = Window.partitionBy(F.lit(0))
