@@ -91,9 +91,6 @@ def source_validation_from(sources: Sources, snapshot: _dt.datetime = SNAPSHOT_D
             (F.sum("__rows") - F.sum("__distinct")).alias("repeated_rows"),
         )
         parts.append(_long(stats, name, ["rows", "distinct_keys", "repeated_keys", "repeated_rows"]))
-        unmatched = presence.agg(F.count(F.when(F.col(f"in_{name}") & ~F.col("in_contract"), 1))
-                                 .alias("keys_not_in_contract"))
-        parts.append(_long(unmatched, name, ["keys_not_in_contract"]))
         if name == "contract":
             tc, end, begin = F.col("TotalCharges"), F.col("EndDate"), F.col("BeginDate")
             valid_begin = F.coalesce(parsing.is_valid_date(begin), F.lit(False))
@@ -113,6 +110,12 @@ def source_validation_from(sources: Sources, snapshot: _dt.datetime = SNAPSHOT_D
             parts.append(_long(checks, name, [
                 "blank_total_charges", "bad_total_charges", "null_total_charges",
                 "bad_end_date", "bad_begin_date", "begins_after_cutoff"]))
+    # Keys absent from contract, for all four sources from one pass over the key table.
+    unmatched = presence.agg(*[
+        F.count(F.when(F.col(f"in_{n}") & ~F.col("in_contract"), 1)).alias(n) for n in SOURCE_NAMES])
+    entries = F.array(*[F.struct(F.lit(n).alias("source"), F.lit("keys_not_in_contract").alias("check"),
+                                 F.col(n).cast("bigint").alias("count")) for n in SOURCE_NAMES])
+    parts.append(unmatched.select(F.explode(entries).alias("c")).select("c.source", "c.check", "c.count"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
