@@ -27,6 +27,22 @@ def fit_levels(df: DataFrame, col: str, max_levels: int = 10000) -> list[str]:
     return sorted(levels, key=lambda s: s.encode("utf-8"))
 
 
+def fit_levels_of(df: DataFrame, cols: Sequence[str], max_levels: int = 10000) -> dict:
+    """Sorted levels of several columns from one pass (see ``fit_levels``)."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v"))
+                                for c in cols])).alias("p")
+    distinct = df.select(pairs).select("p.c", "p.v").where(F.col("v").isNotNull()).distinct()
+    rows = distinct.limit(len(cols) * max_levels + 1).collect()
+    levels = {c: [] for c in cols}
+    for r in rows:
+        levels[r["c"]].append(r["v"])
+    for c, vals in levels.items():
+        if len(vals) > max_levels:
+            raise ValueError(f"{c} has more than {max_levels} levels; not a categorical column")
+        levels[c] = sorted(vals, key=lambda v: v.encode("utf-8"))
+    return levels
+
+
 def drop_first_indicators(col: str, levels: Sequence[str]):
     """Array of 0/1 indicators, one per level but the first; null gives all zeros."""
     return F.array(*[F.coalesce((F.col(col) == F.lit(v)).cast("int"), F.lit(0))
@@ -35,9 +51,10 @@ def drop_first_indicators(col: str, levels: Sequence[str]):
 
 def one_hot_encode(df: DataFrame, cols: Sequence[str], key: str = "customer_id") -> DataFrame:
     """``key`` plus ``<col>_indicators`` arrays from levels fitted on ``df``."""
+    levels = fit_levels_of(df, cols)
     out = [F.col(key)]
     for c in cols:
-        out.append(drop_first_indicators(c, fit_levels(df, c)).alias(f"{c}_indicators"))
+        out.append(drop_first_indicators(c, levels[c]).alias(f"{c}_indicators"))
     return df.select(*out)
 
 
