@@ -20,14 +20,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm.words import gram_hashes, hash_words, within_texts
+from churnwise.llm.words import NOT_ALPHANUMERIC, Words, gram_hashes, hash_words, within_texts
 
-#: Words are runs of letters and digits; every other ASCII character separates them.
-_BREAKS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
-
-def _words(texts: pa.Array):
-    return hash_words(pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), "")), _BREAKS)
+def _words(texts: pa.Array) -> Words:
+    """Lower-cased runs of letters and digits."""
+    return hash_words(pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), "")), NOT_ALPHANUMERIC)
 
 
 def tile(item: np.ndarray, text: np.ndarray, shortest: int) -> list[tuple[int, int, int]]:

@@ -31,7 +31,7 @@ class PieceTable:
     """
 
     def __init__(self, cuts: Callable[[np.ndarray], np.ndarray], encode: Callable[[list[bytes]], list[list[int]]],
-                 most: int = 1_000_000) -> None:
+                 most: int = 3_000_000) -> None:
         self.cuts, self.encode, self.most = cuts, encode, most
         self.clear()
 

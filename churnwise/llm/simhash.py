@@ -162,8 +162,8 @@ def _masks(width: int, radius: int) -> np.ndarray:
 def near_fingerprints(fps: DataFrame, distance: int) -> DataFrame:
     """Pairs ``a < b`` of the distinct values of ``fp`` that differ in at most ``distance`` bits."""
     n = fps.count()
-    # Parts wide enough that a value is shared by few unrelated fingerprints.
-    parts = int(np.clip(BITS // math.log2(max(n, 4)), 2, distance + 1)) if distance else 1
+    # Parts so wide that few unrelated fingerprints share a value.
+    parts = int(np.clip(BITS // math.log2(max(n, 4)), min(2, distance + 1), max(2, distance))) if distance else 1
     groups = group_bits(_correlations(fps), parts)
     near = _histograms(fps, groups, distance)
     widths = [len(g) for g in groups]

@@ -28,18 +28,20 @@ from churnwise.session import checkpoint_dir, materialize
 
 #: White space of the byte-level split pattern; a token never runs on from text into it.
 _SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_PLAIN = np.array([32 < b < 127 for b in range(256)])
+_LETTERS = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
+_MARKS = _PLAIN & ~np.array([chr(b).isalnum() for b in range(256)])
 
 
 def _cuts(data: np.ndarray) -> np.ndarray:
-    """A piece begins at white space after printable ASCII or a Latin letter.
+    """A piece begins at white space after printable ASCII or a Latin letter, and at ASCII punctuation after a letter.
 
-    After any other character no cut is made, since it may be white space too.
+    After any other character no cut is made, since it may belong with what follows.
     """
-    begins = _SPACES[data]
-    plain = (data > 32) & (data < 127)
-    latin = np.zeros(len(data), bool)
-    latin[1:] = (data[:-1] == 0xC3) & (data[1:] >= 0x80)  # U+00C0 to U+00FF
-    begins[1:] &= (plain | latin)[:-1]
+    letters = _LETTERS[data]
+    letters[1:] |= (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] != 0x97) & (data[1:] != 0xB7)  # À to ÿ without × and ÷
+    begins = np.zeros(len(data), bool)
+    begins[1:] = _SPACES[data[1:]] & (letters | _PLAIN[data])[:-1] | _MARKS[data[1:]] & letters[:-1]
     return begins
 
 
@@ -52,8 +54,21 @@ class ByteEncoder:
         self.table = PieceTable(_cuts, self._encode)
 
     def _encode(self, pieces: list[bytes]) -> list[list[int]]:
+        """Ids of pieces; many are encoded as one text with a special token between them, which keeps them apart."""
         texts = [p.decode("utf-8", "replace") for p in pieces]
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        if not self.special:
+            return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        stop, out = self.tokenizer.token_to_id(self.special[0]), []
+        for at in range(0, len(texts), 1000):
+            own: list[int] = []
+            for i in self.tokenizer.encode((self.special[0]).join(texts[at:at + 1000]), add_special_tokens=False).ids:
+                if i == stop:
+                    out.append(own)
+                    own = []
+                else:
+                    own.append(i)
+            out.append(own)
+        return out
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in turn, each with ``end`` after it, and each text's number of ids."""
@@ -84,21 +99,25 @@ def _encoder(path: str) -> ByteEncoder:
     return ByteEncoder(path)
 
 
-def _schema(length: int) -> pa.Schema:
-    return pa.schema([("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length))])
+def _schema(length: int, vocabulary: int) -> pa.Schema:
+    """Ids take two bytes where the vocabulary allows it; the mask takes a bit for each."""
+    kind = pa.uint16() if vocabulary <= 1 << 16 else pa.uint32()
+    return pa.schema([("ids", pa.list_(kind, length)), ("mask", pa.list_(pa.bool_(), length))])
 
 
 class SequenceWriter:
     """Writes a run of ids as batches of fixed-size sequences in an Arrow file."""
 
-    def __init__(self, sink: pa.NativeFile, length: int, rows: int = 256) -> None:
-        self.length, self.rows, self.rest = length, rows, np.zeros(0, np.uint32)
-        self.file = pa.ipc.new_file(sink, _schema(length))
+    def __init__(self, sink: pa.NativeFile, length: int, vocabulary: int, rows: int = 256) -> None:
+        self.length, self.rows, self.schema = length, rows, _schema(length, vocabulary)
+        self.rest = np.zeros(0, np.uint32)
+        self.file = pa.ipc.new_file(sink, self.schema)
 
     def _batch(self, ids: np.ndarray, used: int) -> None:
-        mask = (np.arange(len(ids)) < used).astype(np.uint8)
+        columns = (pa.array(ids.astype(self.schema.field("ids").type.value_type.to_pandas_dtype())),
+                   pa.array(np.arange(len(ids)) < used))
         self.file.write_batch(pa.record_batch(
-            [pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in (ids, mask)], schema=_schema(self.length)))
+            [pa.FixedSizeListArray.from_arrays(c, self.length) for c in columns], schema=self.schema))
 
     def write(self, ids: np.ndarray) -> None:
         ids, full = np.concatenate([self.rest, ids]), self.rows * self.length
@@ -124,11 +143,10 @@ class SequenceFile:
         self.length = self.file.schema.field("ids").type.list_size
         self.rows = self.file.get_batch(0).num_rows if self.file.num_record_batches else 0
 
-    def sequence(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+    def sequence(self, i: int) -> tuple[pa.Array, pa.Array]:
         """Ids and mask of sequence i, as views of the file."""
-        batch, row = self.file.get_batch(i // self.rows), i % self.rows
-        span = slice(row * self.length, (row + 1) * self.length)
-        return tuple(batch.column(c).values.to_numpy()[span] for c in (0, 1))
+        batch, at = self.file.get_batch(i // self.rows), i % self.rows * self.length
+        return tuple(batch.column(c).values.slice(at, self.length) for c in (0, 1))
 
     def tokens(self, start: int, count: int) -> np.ndarray:
         """``count`` ids of the file's run from position ``start``."""
@@ -163,7 +181,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, id_col:
         for batch in batches:
             if writer is None and len(batch):
                 sink = target.open_output_stream(path)
-                writer = SequenceWriter(sink, length)
+                writer = SequenceWriter(sink, length, encoder.tokenizer.get_vocab_size())
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
                 ids, counts = encoder.encode(part.column(1), end)

@@ -18,6 +18,9 @@ import xxhash
 WHITESPACE = np.zeros(256, bool)
 WHITESPACE[[9, 10, 11, 12, 13, 32]] = True
 
+#: Every ASCII character but letters and digits: splits texts into bare words.
+NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+
 _BLOCK = 1 << 16
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
