@@ -32,6 +32,8 @@ from churnwise.llm.words import Words, gram_hashes, hash_words, mix, within_text
 #: Words in a phrase. Shorter ones recur by chance, longer ones are more numerous.
 PHRASE = 8
 
+_LETTERS = 3  # that stand for a word in an automaton
+
 _PACKED = "bucket int, part int, hashes binary"
 
 
@@ -82,6 +84,17 @@ def _phrases(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     return phrases, least[within_texts(words.first, length)]
 
 
+def _spell(codes: np.ndarray) -> str:
+    """Write each word's number with three letters, each from an alphabet of its own.
+
+    An automaton looks through a state's next letters one by one, so few
+    letters keep it fast; separate alphabets keep matches at word bounds.
+    """
+    base = 1 + int(np.cbrt(codes.max(initial=0) + 1))
+    letters = np.stack([codes // base**2, base + codes // base % base, 2 * base + codes % base], axis=1)
+    return (letters.ravel() + 1).astype("<u4").tobytes().decode("utf-32-le")
+
+
 def _locate(words: Words, recurring: np.ndarray, length: int) -> np.ndarray:
     """Start of every window that holds an occurrence of a recurring phrase."""
     phrases, representatives = _phrases(words, length)
@@ -92,13 +105,13 @@ def _locate(words: Words, recurring: np.ndarray, length: int) -> np.ndarray:
     chosen = np.isin(mix(values), recurring) | ((count > 1) & np.isin(values, representatives))
     if not chosen.any():
         return np.zeros(0, np.int64)
-    codes = np.unique(words.hashes, return_inverse=True)[1]
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
-    for at in places[first[chosen]]:
-        automaton.add_word(tuple(codes[at:at + PHRASE].tolist()))
+    text = _spell(np.unique(words.hashes, return_inverse=True)[1])
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    for at in places[first[chosen]].tolist():
+        automaton.add_word(text[at * _LETTERS:(at + PHRASE) * _LETTERS])
     automaton.make_automaton()
-    ends = np.fromiter((end for end, _ in automaton.iter(tuple(codes.tolist()))), np.int64)
-    found = np.zeros(len(codes) + 1, np.int64)
+    ends = np.fromiter((end for end, _ in automaton.iter(text)), np.int64) // _LETTERS
+    found = np.zeros(len(words.hashes) + 1, np.int64)
     found[ends - PHRASE + 2] = 1  # counted from the word after the phrase's first one
     found = np.cumsum(found)
     starts = np.flatnonzero(inside)
