@@ -16,11 +16,11 @@ def _to_smallest(edges: DataFrame, ends: DataFrame) -> DataFrame:
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """Smallest reachable node of every linked node.
+    """Smallest reachable node of every linked node that is not the smallest itself.
 
     ``edges`` has two columns of one orderable type; direction, repeats and
     self-links do not matter, rows with a null end are ignored. Returns
-    ``node`` and ``component`` for each node with a link to another one.
+    ``node`` and ``component``; a component's smallest node has no row.
     Alternates two steps until nothing changes: every larger neighbour of a
     node is linked to the node's smallest neighbour, then every smaller one.
     The link table never grows, and no group of links is gathered in a task.
