@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 # Text forms accepted by the parsers.
 DATE_PATTERN = "yyyy-M-d"
-DATE_REGEX = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+DATE_REGEX = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 TIMESTAMP_PATTERN = "yyyy-M-d HH:mm:ss"
-TIMESTAMP_REGEX = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-PLAIN_DECIMAL_REGEX = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+TIMESTAMP_REGEX = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+PLAIN_DECIMAL_REGEX = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:

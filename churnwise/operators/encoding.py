@@ -15,38 +15,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def fit_levels(df: DataFrame, col: str, max_levels: int = 10000) -> list[str]:
-    """Distinct non-null values of ``col`` in code-point order.
+def fit_levels(df: DataFrame, col: str) -> list[str]:
+    """Distinct non-null values of ``col`` in code-point order; the driver holds the levels."""
+    return fit_levels_of(df, [col])[col]
 
-    The number of levels is checked before it is brought to the driver.
-    """
-    distinct = df.where(F.col(col).isNotNull()).select(col).distinct()
-    levels = [r[0] for r in distinct.limit(max_levels + 1).collect()]
-    if len(levels) > max_levels:
-        raise ValueError(f"{col} has more than {max_levels} levels; not a categorical column")
-    return sorted(levels, key=lambda s: s.encode("utf-8"))
 
-
-def fit_levels_of(df: DataFrame, cols: Sequence[str], max_levels: int = 10000) -> dict:
+def fit_levels_of(df: DataFrame, cols: Sequence[str]) -> dict:
     """Sorted levels of several columns from one pass (see ``fit_levels``)."""
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v"))
                                 for c in cols])).alias("p")
     distinct = df.select(pairs).select("p.c", "p.v").where(F.col("v").isNotNull()).distinct()
-    rows = distinct.limit(len(cols) * max_levels + 1).collect()
     levels = {c: [] for c in cols}
-    for r in rows:
+    for r in distinct.collect():
         levels[r["c"]].append(r["v"])
-    for c, vals in levels.items():
-        if len(vals) > max_levels:
-            raise ValueError(f"{c} has more than {max_levels} levels; not a categorical column")
-        levels[c] = sorted(vals, key=lambda v: v.encode("utf-8"))
-    return levels
+    return {c: sorted(vals, key=lambda v: v.encode("utf-8")) for c, vals in levels.items()}
 
 
 def drop_first_indicators(col: str, levels: Sequence[str]):
     """Array of 0/1 indicators, one per level but the first; null gives all zeros."""
-    return F.array(*[F.coalesce((F.col(col) == F.lit(v)).cast("int"), F.lit(0))
-                     for v in list(levels)[1:]]).cast("array<int>")
+    # One array literal compared element by element: the expression stays small for any number of levels.
+    others = F.lit(list(levels)[1:]) if len(levels) > 1 else F.array().cast("array<string>")
+    return F.transform(others, lambda v: F.coalesce((F.col(col).cast("string") == v).cast("int"), F.lit(0)))
 
 
 def one_hot_encode(df: DataFrame, cols: Sequence[str], key: str = "customer_id") -> DataFrame:

@@ -84,7 +84,7 @@ def class_weights(df: DataFrame, label: str = "churned") -> dict:
     """Balanced class weights ``n / (2 n_c)``, fitted on ``df`` (one number per class)."""
     counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     n = sum(counts.values())
-    return {c: n / (len(counts) * k) for c, k in counts.items()} if counts else {}
+    return {c: n / (2 * k) for c, k in counts.items()}
 
 
 def weight_column(weights: dict, label: str = "churned") -> Column:

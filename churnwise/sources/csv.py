@@ -23,7 +23,7 @@ def read_csv_table(spark: SparkSession, path: str, name: str, multi_line: bool =
     """One source from CSV with a header, typed by its declared schema."""
     raw = (spark.read.option("header", True).option("inferSchema", False)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("multiLine", multi_line).option("mode", "FAILFAST").csv(path))
+           .option("escape", '"').option("multiLine", multi_line).option("mode", "FAILFAST").csv(path))
     cols = []
     for field in SCHEMAS[name].fields:
         text = F.col(f"`{field.name}`")

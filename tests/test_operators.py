@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from churnwise.functions.parsing import parse_amount_or_zero
 from churnwise.models.estimators import patience_stop
 from churnwise.models.tuning import best_index
 from churnwise.operators import encoding, metrics, sampling
@@ -132,3 +133,28 @@ def test_selection_helpers():
     assert patience_stop([5, 4, 4.5, 4.2, 3], patience=2) == (4, 2)
     assert patience_stop([3, 2, 1], patience=10) == (3, 3)
     assert math.isclose(sampling.round_half_even(4.5), 4)
+
+
+def test_one_class_weighs_half(spark):
+    df = spark.createDataFrame([(1,), (1,)], "churned int")
+    assert {r["weight"] for r in sampling.balanced_weights(df).collect()} == {0.5}
+
+
+def test_one_hot_accepts_any_number_of_levels(spark):
+    df = spark.range(10_001).select(F.col("id").alias("customer_id"), F.lpad(F.col("id").cast("string"), 5, "0").alias("type"))
+    row = encoding.one_hot_encode(df, ["type"]).where("customer_id = 3").first()
+    assert len(row["type_indicators"]) == 10_000 and row["type_indicators"][2] == 1 and sum(row["type_indicators"]) == 1
+
+
+def test_approximate_auc_keeps_heavy_neighbours_apart(spark):
+    # Two scores next to each other hold nearly all rows.
+    df = spark.range(20_000).select(
+        F.when(F.col("id") < 9_000, 1.0).when(F.col("id") < 18_000, 1.5).otherwise(F.col("id") + 2.0).alias("score"),
+        F.when(F.col("id") < 9_000, 0).otherwise(1).alias("label"))
+    exact, near = (f(df).first()["auc"] for f in (metrics.roc_auc, metrics.approx_roc_auc))
+    assert abs(exact - near) <= 0.01
+
+
+def test_number_with_line_end_is_not_plain(spark):
+    df = spark.createDataFrame([("30.00\n",), ("30.00",)], "t string")
+    assert [r[0] for r in df.select(parse_amount_or_zero("t")).collect()] == [0.0, 30.0]
