@@ -291,3 +291,28 @@ def tenure_band_churn_from(cv: DataFrame) -> DataFrame:
 
 
 tenure_band_churn = _from_folder(tenure_band_churn_from)
+
+
+def monthly_churn_by_contract_from(cv: DataFrame) -> DataFrame:
+    """Churned customers and churn rate per month of cancellation and contract type.
+
+    Customers are first counted by type, start month and end month; all later
+    steps work on these counts, whose number does not grow with the customers.
+    A customer is in service in a month if they cancelled in it, or had started
+    by its end and had not cancelled yet.
+    """
+    month = lambda c: F.date_format(c, "yyyy-MM")
+    spans = (cv.where(F.col("begin_date").isNotNull())
+             .groupBy("type", month("begin_date").alias("begun"), month("end_date").alias("ended"))
+             .agg(F.count(F.lit(1)).alias("n")))
+    months = spans.where(F.col("ended").isNotNull()).select(F.col("ended").alias("end_month")).distinct()
+    pairs = spans.crossJoin(F.broadcast(months))
+    left = F.col("ended") == F.col("end_month")
+    stayed = (F.col("begun") <= F.col("end_month")) & (F.col("ended").isNull() | (F.col("ended") > F.col("end_month")))
+    counts = pairs.groupBy("end_month", "type").agg(
+        F.sum(F.when(left, F.col("n")).otherwise(0)).alias("churned_customers"),
+        F.sum(F.when(left | stayed, F.col("n")).otherwise(0)).alias("in_service"))
+    return counts.withColumn("churn_rate", F.when(F.col("in_service") > 0, F.col("churned_customers") / F.col("in_service")))
+
+
+monthly_churn_by_contract = _from_folder(monthly_churn_by_contract_from)
