@@ -54,12 +54,6 @@ def assemble(df: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     return out.withColumn("label", F.col(LABEL).cast("double"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """At least one partition per core, so a single fit uses the whole cluster."""
-    n = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= n else df.repartition(n)
-
-
 def _ensure_assembled(df: DataFrame) -> DataFrame:
     return df if VECTOR in df.columns else assemble(df)
 

@@ -34,11 +34,12 @@ def _copy_count(name: str) -> str:
     return f"__copies_{name}"
 
 
-def collapse_copies(sides: dict[str, DataFrame], key: str) -> DataFrame:
+def collapse_copies(sides: dict[str, DataFrame], key: str, hot: Sequence = ()) -> DataFrame:
     """One row per key over all side sources, with a copy count per source.
 
     Each side source must hold, for one key, only copies of one row. Columns
-    of a source where the key is absent are null and its count is 0.
+    of a source where the key is absent are null and its count is 0. ``__hot``
+    tells whether the key is one of ``hot``.
     """
     value_cols = {n: [c for c in df.columns if c != key] for n, df in sides.items()}
     all_cols = [(n, c, dict(df.dtypes)[c]) for n, df in sides.items() for c in value_cols[n]]
@@ -55,12 +56,26 @@ def collapse_copies(sides: dict[str, DataFrame], key: str) -> DataFrame:
         stacked = part if stacked is None else stacked.unionByName(part)
     aggs = [F.max(c).alias(c) for _, c, _ in all_cols]
     aggs += [F.sum(_copy_count(n)).alias(_copy_count(n)) for n in sides]
+    # An aggregate, not a test of the key afterwards: Spark would push that test
+    # below the shuffle and build one side table per use.
+    aggs.append(F.max(F.col(key).isin(list(hot)) if hot else F.lit(False)).alias("__hot"))
     return stacked.groupBy(key).agg(*aggs)
 
 
-def _repeat_by(df: DataFrame, times: Column) -> DataFrame:
-    """Repeat each row ``times`` times (at least once)."""
-    return df.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), times))).drop("__copy")
+def repeat_rows(df: DataFrame, times: Column, chunk: int = 10_000) -> DataFrame:
+    """Repeat each row ``times`` times (at least once), at most ``chunk`` copies per array."""
+    chunks = df.withColumn("__times", times.cast("bigint")).withColumn(
+        "__start", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("__times") - 1, F.lit(chunk).cast("bigint"))))
+    left = F.least(F.col("__times") - F.col("__start"), F.lit(chunk)).cast("int")
+    return chunks.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), left))).drop("__times", "__start", "__copy")
+
+
+def copies_of(sides: Sequence[str]) -> Column:
+    """How often a fact row repeats: the product of its key's copy counts, absent sources counting 1."""
+    copies = F.lit(1).cast("bigint")
+    for n in sides:
+        copies = copies * F.greatest(F.coalesce(F.col(_copy_count(n)), F.lit(0)), F.lit(1))
+    return copies
 
 
 def hot_keys(fact: DataFrame, key: str, min_rows: int = 100_000,
@@ -91,24 +106,22 @@ def outer_join_on_key(fact: DataFrame, sides: dict[str, DataFrame], key: str,
     # The fact source's keys join the same aggregation as a flag, so the side
     # table is shuffled once and serves both the matched and the side-only rows.
     fact_name = "__fact"
-    side_table = collapse_copies({**sides, fact_name: fact.select(key)}, key)
+    side_table = collapse_copies({**sides, fact_name: fact.select(key)}, key, hot or ())
     in_fact = F.col(_copy_count(fact_name)) > 0
     if hot:
         is_hot = F.col(key).isin(list(hot))
         cold = F.coalesce(~is_hot, F.lit(True))
         # At most len(hot) rows, bounded by hot_keys.
-        hot_sides = F.broadcast(side_table.where(in_fact & is_hot))
+        hot_sides = F.broadcast(side_table.where(in_fact & F.col("__hot")))
         matched = (fact.where(is_hot).join(hot_sides, on=key, how="left")
-                   .unionByName(fact.where(cold).join(side_table.where(in_fact & cold),
+                   .unionByName(fact.where(cold).join(side_table.where(in_fact & ~F.col("__hot")),
                                                       on=key, how="left")))
     else:
-        matched = fact.join(side_table.where(in_fact), on=key, how="left")
-    unmatched = side_table.where(~in_fact)
+        matched = fact.join(side_table.where(in_fact & ~F.col("__hot")), on=key, how="left")
+    # Hot keys are all in the fact source; naming the flag keeps the three uses alike.
+    unmatched = side_table.where(~in_fact & ~F.col("__hot"))
     both = matched.unionByName(unmatched, allowMissingColumns=True)
-    copies = F.lit(1)
-    for n in sides:
-        copies = copies * F.greatest(F.coalesce(F.col(_copy_count(n)), F.lit(0)), F.lit(1))
-    out = _repeat_by(both, copies.cast("int"))
+    out = repeat_rows(both, copies_of(list(sides)))
     cols = list(column_order) if column_order else (
         [key] + [c for c in fact.columns if c != key]
         + [c for df in sides.values() for c in df.columns if c != key])

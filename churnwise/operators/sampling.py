@@ -62,6 +62,20 @@ def shuffle_rows(df: DataFrame, seed: int = 1234, position: str = "position") ->
         position, F.col(position).cast("bigint"))
 
 
+def place_rows(df: DataFrame, seed: int = 1234) -> DataFrame:
+    """``df`` in partitions that depend on its rows alone, not on the cluster or the input order.
+
+    Seeded fits draw random numbers per partition, so this makes them
+    repeatable. The number of partitions grows with the square root of the
+    rows (about 5 for 20 thousand rows, a thousand for a billion), so that
+    neither tasks nor rows per task grow too many.
+    """
+    parts = max(1, round(df.count() ** 0.5 / 30))
+    ranked = with_seeded_rank(df, seed)
+    return (ranked.repartitionById(parts, F.pmod("__rank", F.lit(parts)).cast("int"))
+            .sortWithinPartitions("__rank").drop("__rank", "__n"))
+
+
 def upsample(df: DataFrame, label: str = "churned", repeat: int = 3,
              copy_col: str | None = "copy_no") -> DataFrame:
     """Each positive row ``repeat`` times (copy 1..repeat), each negative row once."""

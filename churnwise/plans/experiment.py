@@ -11,10 +11,9 @@ tables, preparing the data once.
 
 from __future__ import annotations
 
-import hashlib
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,11 +21,12 @@ from pyspark.sql import functions as F
 
 from churnwise.models import estimators as est
 from churnwise.models import tuning
+from churnwise.models.final import KeptModel, load_model
 from churnwise.models.knn import knn_scores
 from churnwise.operators.metrics import roc_auc_value
+from churnwise.operators.ranking import ordered_prefix_sums
 from churnwise.plans import features as fe
-from churnwise.session import checkpoint_dir, materialize
-from churnwise.sources.tables import SOURCE_NAMES
+from churnwise.session import materialize, new_run_folder
 
 log = logging.getLogger(__name__)
 
@@ -48,13 +48,11 @@ class Prepared:
     valid: DataFrame
 
 
-def prepare(spark: SparkSession, folder: str) -> Prepared:
-    """Build, scale and cache the training sets and the three samplings once."""
+def prepare(spark: SparkSession, folder: str, samplings: Sequence[str] = fe.SAMPLINGS) -> Prepared:
+    """Build, scale and cache the training sets and their samplings once."""
     sets = fe.training_sets_for(spark, folder)
-    valid = materialize(est.spread(est.assemble(sets.valid)))
-    train = {s: materialize(est.spread(est.assemble(fe.resample(sets.train, s))))
-             for s in fe.SAMPLINGS}
-    return Prepared(sets, train, valid)
+    train = {s: materialize(est.assemble(sets.sampled(s))) for s in samplings}
+    return Prepared(sets, train, materialize(est.assemble(sets.valid)))
 
 
 def _results_frame(spark: SparkSession, rows: list, schema: str) -> DataFrame:
@@ -87,10 +85,8 @@ def fit_fixed(name: str, train: DataFrame, valid: DataFrame):
 
 def model_scores(spark: SparkSession, folder: str, name: str, sampling: str = "original") -> DataFrame:
     """Validation rows scored by one model family trained under one sampling."""
-    ts = fe.training_sets_for(spark, folder)
-    train = materialize(est.spread(est.assemble(fe.resample(ts.train, sampling))))
-    valid = materialize(est.spread(est.assemble(ts.valid)))
-    return fit_fixed(name, train, valid)(valid)
+    p = prepare(spark, folder, [sampling])
+    return fit_fixed(name, p.train[sampling], p.valid)(p.valid)
 
 
 def _query(name: str) -> Callable[[SparkSession, str], DataFrame]:
@@ -113,9 +109,8 @@ mlp_classifier = _query("mlp")
 
 def approx_knn_classifier(spark: SparkSession, folder: str, sampling: str = "original") -> DataFrame:
     """Nearest-neighbour scores that accept the first grid level with enough candidates."""
-    ts = fe.training_sets_for(spark, folder)
-    train = materialize(fe.resample(ts.train, sampling))
-    return knn_scores(train, ts.valid, fe.FEATURES, fe.CONTINUOUS_FEATURES, KNN_K, approximate=True)
+    p = prepare(spark, folder, [sampling])
+    return knn_scores(p.train[sampling], p.valid, fe.FEATURES, fe.CONTINUOUS_FEATURES, KNN_K, approximate=True)
 
 
 # --------------------------------------------------------------------------------------
@@ -286,42 +281,12 @@ def comparison_rows(p: Prepared, parallelism: int = 8) -> list:
     return [(m, s, a, "label" if m in LABEL_SCORED else "score") for m, s, a in cells]
 
 
-def input_fingerprint(spark: SparkSession, folder: str) -> str:
-    """A digest of the raw tables' files (path, size, modification time)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for name in SOURCE_NAMES:
-        for f in sorted(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").inputFiles()):
-            path = jvm.org.apache.hadoop.fs.Path(f)
-            st = path.getFileSystem(conf).getFileStatus(path)
-            parts.append(f"{f}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:32]
-
-
-def _comparison_path(spark: SparkSession, folder: str) -> str | None:
-    base = checkpoint_dir(spark)
-    if not base:
-        return None
-    return f"{base.rstrip('/')}/model_comparison/{input_fingerprint(spark, folder)}"
-
-
-def _written(spark: SparkSession, path: str | None) -> bool:
-    if not path:
-        return False
-    jvm = spark.sparkContext._jvm
-    done = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
-
-
-def model_comparison_from(p: Prepared, path: str | None = None) -> DataFrame:
-    """The 24-cell comparison; written to ``path`` (one small file) when given."""
+def model_comparison_from(p: Prepared, path: str) -> DataFrame:
+    """The 24-cell comparison, written to ``path`` as one small file."""
     spark = p.valid.sparkSession
     df = _results_frame(spark, comparison_rows(p),
                         "model string, sampling string, auc double, score_kind string")
-    if not path:
-        return df
-    df.coalesce(1).write.mode("overwrite").parquet(path)
+    df.coalesce(1).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -333,34 +298,76 @@ def report_from_comparison(comparison: DataFrame) -> DataFrame:
             .select("model", "sampling", F.bround("auc", 2).alias("auc")))
 
 
-@dataclass
-class FinalModel:
-    fitted: est.Fitted
-    auc: float | None
-    train_rows: int
-    valid_rows: int
-
+def fit_final(p: Prepared) -> KeptModel:
+    """Least squares with intercept on the original training rows."""
+    return KeptModel(est.fit_linear_regression(p.train["original"], True).model, p.sets.scaler)
 
-def fit_final(p: Prepared) -> FinalModel:
-    """Least squares with intercept on the original training rows, scored on validation."""
-    tr = p.train["original"]
-    fitted = est.fit_linear_regression(tr, True)
-    return FinalModel(fitted, _auc(fitted.score(p.valid)), tr.count(), p.valid.count())
 
+def final_model(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Fit the final model, keep it at ``path`` for scoring, and report its validation AUC.
 
-def final_model_from(p: Prepared) -> DataFrame:
-    f = fit_final(p)
-    return _results_frame(p.valid.sparkSession,
-                          [("linear_regression", f.auc, f.train_rows, f.valid_rows)],
+    Without a path it is kept in a new folder under the checkpoint folder, which the log names.
+    """
+    p = prepare(spark, folder, ["original"])
+    final = fit_final(p)
+    path = path or new_run_folder(spark, "final_model")
+    final.save(path)
+    log.info("final model kept at %s", path)
+    return _results_frame(spark, [("linear_regression", _auc(final.score_scaled(p.valid)),
+                                   p.train["original"].count(), p.valid.count())],
                           "model string, auc double, train_rows bigint, valid_rows bigint")
 
 
-def score_customers_from(p: Prepared, final: FinalModel | None = None) -> DataFrame:
-    """Every feature row (scaled with training statistics) scored by the final model."""
-    final = final or fit_final(p)
-    rows = p.sets.rows
-    scored = final.fitted.model.transform(est.assemble(rows))
-    return scored.select(est.KEY, est.LABEL, F.col("prediction").cast("double").alias("score"), "split")
+def score_customers(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Every feature row scored by the final model kept at ``model_path``, or by one fitted now."""
+    if model_path:
+        final, sets = load_model(spark, model_path), fe.training_sets_for(spark, folder)
+        return final.score(sets.unscaled).select(est.KEY, est.LABEL, "score", "split")
+    p = prepare(spark, folder, ["original"])
+    return fit_final(p).score_scaled(p.sets.rows).select(est.KEY, est.LABEL, "score", "split")
+
+
+def calibration_from(scores: DataFrame, bins: int = 10) -> DataFrame:
+    """Mean score beside the observed churn rate per tenth of the rows, lowest scores first.
+
+    Rows of equal score share a tenth, that of the first of them.
+    """
+    counts = materialize(scores.groupBy("score").agg(F.count(F.lit(1)).alias("rows"), F.sum(est.LABEL).alias("churned")))
+    total = counts.agg(F.sum("rows")).first()[0] or 1
+    # Whole-number arithmetic: a quotient just below a whole number must not be rounded up.
+    decile = ((F.col("__before_rows") * bins - F.pmod(F.col("__before_rows") * bins, F.lit(total))) / total + 1)
+    return (ordered_prefix_sums(counts, ["score"], ["rows"])
+            .groupBy(decile.cast("int").alias("decile"))
+            .agg(F.sum("rows").alias("rows"), F.min("score").alias("min_score"), F.max("score").alias("max_score"),
+                 (F.sum(F.col("score") * F.col("rows")) / F.sum("rows")).alias("mean_score"),
+                 (F.sum("churned") / F.sum("rows")).alias("churn_rate")))
+
+
+def calibration_by_decile(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the final model's scores can be read as churn rates, on validation customers."""
+    return calibration_from(score_customers(spark, folder).where(F.col("split") == "valid"))
+
+
+# The model's variables and the features each one stands for.
+VARIABLES = {c: [c] for c in ("monthly_charges", "total_charges", "senior_citizen", "tenure_months", "charge_gap")} | {
+    v: [name for name, source, _ in fe.INDICATORS if source == v] for v in ("type", "internet_service", "gender")}
+
+
+def churn_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each variable moves an active customer's score from the mean score, and which raises it most."""
+    p = prepare(spark, folder, ["original"])
+    final = fit_final(p)
+    means = p.train["original"].agg(*[F.avg(c).alias(c) for c in fe.FEATURES]).first()
+    weights = dict(zip(est.FEATURES, (float(w) for w in final.model.coefficients)))
+    base = final.model.intercept + sum(weights[c] * means[c] for c in fe.FEATURES) if means[0] is not None else None
+    effects = {v: sum((F.lit(weights[c]) * (F.col(c) - F.lit(means[c])) for c in cols), F.lit(0.0))
+               for v, cols in VARIABLES.items()}
+    scored = final.score_scaled(p.sets.rows.where(F.col(est.LABEL) == 0)).select(
+        est.KEY, "score", F.lit(base).cast("double").alias("base_score"),
+        *[e.alias(f"{v}_effect") for v, e in effects.items()])
+    # The smallest negated effect is the largest effect; equal ones go by name.
+    ranked = F.array(*[F.struct((-F.col(f"{v}_effect")).alias("e"), F.lit(v).alias("name")) for v in VARIABLES])
+    return scored.withColumn("main_reason", F.array_min(ranked)["name"])
 
 
 def at_risk_from(scores: DataFrame, top: int = 1000) -> DataFrame:
@@ -373,41 +380,34 @@ def at_risk_from(scores: DataFrame, top: int = 1000) -> DataFrame:
     return head.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def train_and_report_from(p: Prepared, path: str | None = None) -> DataFrame:
+def train_and_report_from(p: Prepared, path: str) -> DataFrame:
     comparison = model_comparison_from(p, path)
     report = report_from_comparison(comparison)
-    f = fit_final(p)
+    auc = _auc(fit_final(p).score_scaled(p.valid))
     spark = p.valid.sparkSession
-    final_row = spark.createDataFrame([("final_linear_regression", "original", f.auc)],
+    final_row = spark.createDataFrame([("final_linear_regression", "original", auc)],
                                       "model string, sampling string, auc double")
     return report.unionByName(final_row.select("model", "sampling", F.bround("auc", 2).alias("auc")))
 
 
-final_model = _with_prepared(final_model_from)
-score_customers = _with_prepared(score_customers_from)
-
-
-def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """Tune, fit and score the 24 cells; the table is written under the checkpoint folder,
-    keyed by a digest of the input files."""
-    return model_comparison_from(prepare(spark, folder), _comparison_path(spark, folder))
+def model_comparison(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Tune, fit and score the 24 cells; the table is written to ``path``, by default
+    a new folder under the checkpoint folder."""
+    return model_comparison_from(prepare(spark, folder), path or new_run_folder(spark, "model_comparison"))
 
 
-def train_and_report(spark: SparkSession, folder: str) -> DataFrame:
+def train_and_report(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """From the raw tables to the eight-model report and the final model, preparing data once."""
-    return train_and_report_from(prepare(spark, folder), _comparison_path(spark, folder))
+    return train_and_report_from(prepare(spark, folder), path or new_run_folder(spark, "model_comparison"))
 
 
-def model_report(spark: SparkSession, folder: str) -> DataFrame:
+def model_report(spark: SparkSession, folder: str, comparison_path: str | None = None) -> DataFrame:
     """The comparison reduced to each family's reported sampling.
 
-    Reads the comparison table already written for the same input files, if
-    there is one; otherwise runs the comparison (and writes it).
+    Reads the table that ``model_comparison`` wrote to ``comparison_path``, or runs the comparison.
     """
-    path = _comparison_path(spark, folder)
-    if _written(spark, path):
-        return report_from_comparison(spark.read.parquet(path))
-    return report_from_comparison(model_comparison(spark, folder))
+    comparison = spark.read.parquet(comparison_path) if comparison_path else model_comparison(spark, folder)
+    return report_from_comparison(comparison)
 
 
 def at_risk_customers(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,18 +10,15 @@ fold assignments on their own.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.operators import encoding, sampling
 from churnwise.plans.customer import customer_view
 from churnwise.session import materialize
 
-log = logging.getLogger(__name__)
-
 CONTINUOUS_FEATURES = ["monthly_charges", "total_charges", "tenure_months", "charge_gap"]
 # Drop-first indicators: (output column, source column, level).
 INDICATORS = [
@@ -56,27 +53,32 @@ def complete_rows(cv: DataFrame) -> DataFrame:
     return cv.where(_complete_condition())
 
 
+def with_indicators(cv: DataFrame) -> DataFrame:
+    """Complete customer rows with the 0/1 indicators beside their columns."""
+    return complete_rows(cv).withColumns({
+        name: F.coalesce((F.col(src) == F.lit(level)).cast("int"), F.lit(0))
+        for name, src, level in INDICATORS})
+
+
 def feature_table_from(cv: DataFrame) -> DataFrame:
     """Ten numeric features and the churn label per complete customer row (repeats kept)."""
-    ind = {name: F.coalesce((F.col(src) == F.lit(level)).cast("int"), F.lit(0))
-           for name, src, level in INDICATORS}
-    return complete_rows(cv).withColumns(ind).select(*FEATURE_TABLE_COLUMNS)
+    return with_indicators(cv).select(*FEATURE_TABLE_COLUMNS)
 
 
-def excluded_rows(cv: DataFrame) -> int:
-    """Number of customer rows left out of the feature table (a feature would be null)."""
-    row = cv.agg(F.count(F.lit(1)).alias("all"),
-                 F.count(F.when(_complete_condition(), 1)).alias("kept")).first()
-    return row["all"] - row["kept"]
+def count_excluded(cv: DataFrame, observation: Observation) -> DataFrame:
+    """``cv`` unchanged; the first action on it fills ``observation`` with the rows
+    the feature table leaves out (``excluded``) and all rows (``rows``)."""
+    return cv.observe(observation, F.count(F.when(~_complete_condition(), 1)).alias("excluded"),
+                      F.count(F.lit(1)).alias("rows"))
 
 
 @dataclass
 class TrainingSets:
-    """Scaled feature rows with a ``split`` column, and the fitted scaler."""
+    """Scaled feature rows with a ``split`` column, the same rows unscaled, and the fitted scaler."""
 
     rows: DataFrame
+    unscaled: DataFrame
     scaler: encoding.ScalerModel
-    excluded: int | None = None
 
     @property
     def train(self) -> DataFrame:
@@ -86,6 +88,16 @@ class TrainingSets:
     def valid(self) -> DataFrame:
         return self.rows.where(F.col("split") == "valid").drop("split")
 
+    def sampled(self, sampling_name: str) -> DataFrame:
+        """Scaled training rows under one sampling.
+
+        Rows are chosen by their unscaled values: the last digits of scaled ones
+        depend on the order in which Spark summed the statistics.
+        """
+        train = self.unscaled.where(F.col("split") == "train").drop("split")
+        chosen = sampling.place_rows(resample(train, sampling_name), SAMPLE_SEED)
+        return self.scaler.transform(chosen).select(*FEATURE_TABLE_COLUMNS)
+
 
 def build_training_sets(features: DataFrame, seed: int = SPLIT_SEED,
                         valid_share: float = VALID_SHARE, persist: bool = True) -> TrainingSets:
@@ -97,14 +109,12 @@ def build_training_sets(features: DataFrame, seed: int = SPLIT_SEED,
     rows = scaler.transform(split).select(*FEATURE_TABLE_COLUMNS, "split")
     if persist:
         rows = materialize(rows)
-    return TrainingSets(rows, scaler)
+    return TrainingSets(rows, split, scaler)
 
 
 def training_sets_for(spark: SparkSession, folder: str) -> TrainingSets:
     """Training sets built from the raw sources in ``folder``."""
-    cv = customer_view(spark, folder)
-    ts = build_training_sets(feature_table_from(cv))
-    return ts
+    return build_training_sets(feature_table_from(customer_view(spark, folder)))
 
 
 def resample(train: DataFrame, sampling_name: str) -> DataFrame:
@@ -124,11 +134,10 @@ SAMPLINGS = ["original", "upsampled", "downsampled"]
 # --------------------------------------------------------------------------------------
 # Entry points reading the raw sources from a folder.
 
-def feature_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The feature table; the number of excluded rows is logged."""
-    cv = customer_view(spark, folder)
-    log.info("feature_table: %d customer rows excluded", excluded_rows(cv))
-    return feature_table_from(cv)
+def feature_table(spark: SparkSession, folder: str, excluded: Observation | None = None) -> DataFrame:
+    """The feature table. Pass an ``Observation`` to learn from the same pass how many
+    customer rows it leaves out: ``excluded.get["excluded"]`` after the first action."""
+    return feature_table_from(count_excluded(customer_view(spark, folder), excluded or Observation("feature_table")))
 
 
 def training_sets(spark: SparkSession, folder: str) -> DataFrame:

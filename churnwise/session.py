@@ -9,7 +9,7 @@ session time zone is pinned so date arithmetic is reproducible.
 
 from __future__ import annotations
 
-import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.storagelevel import StorageLevel
@@ -53,7 +53,7 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return d or None
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the configured checkpoint folder; set ``fallback`` only where none is set.
 
     Meant for tests and single-machine runs: on a cluster the shared folder is
@@ -63,9 +63,16 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     if d:
         spark.sparkContext.setCheckpointDir(d)
         return d
-    d = fallback or tempfile.mkdtemp(prefix="churnwise-ckpt-")
-    spark.sparkContext.setCheckpointDir(d)
-    return d
+    spark.sparkContext.setCheckpointDir(fallback)
+    return fallback
+
+
+def new_run_folder(spark: SparkSession, name: str) -> str:
+    """A new folder name under the shared checkpoint folder for what one run of a job keeps."""
+    base = checkpoint_dir(spark)
+    if not base:
+        raise ValueError(f"{name} needs spark.checkpoint.dir (a shared folder)")
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnwise.plans.customer import build_customer_view
 from churnwise.sources.tables import SCHEMAS, SOURCE_NAMES, Sources
 
 MISSING_TOKENS = ("", "NA")
@@ -50,6 +51,11 @@ def read_csv_sources(spark: SparkSession, primary: str, fallback: str,
     raise AssertionError("unreachable")
 
 
+def csv_customer_view(spark: SparkSession, primary: str, fallback: str) -> DataFrame:
+    """The customer table built from CSV extracts."""
+    return build_customer_view(read_csv_sources(spark, primary, fallback)[0])
+
+
 def csv_load_report(spark: SparkSession, primary: str, fallback: str) -> DataFrame:
     """One row per source: the folder it was read from and its data rows."""
     sources, label = read_csv_sources(spark, primary, fallback)
@@ -64,4 +70,4 @@ def csv_load_report(spark: SparkSession, primary: str, fallback: str) -> DataFra
 def write_csv_table(df: DataFrame, path: str) -> None:
     """Write one source as CSV with a header, keeping leading and trailing spaces."""
     (df.write.option("header", True).option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False).mode("overwrite").csv(path))
+     .option("ignoreTrailingWhiteSpace", False).option("escape", '"').mode("overwrite").csv(path))

@@ -1,6 +1,15 @@
-"""Report selection, at-risk ranking and the comparison layout on small made-up tables."""
+"""Report selection, at-risk ranking, the kept model and what is read from its scores."""
+
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
 
 from churnwise.plans import experiment as ex
+from churnwise.plans import features as fe
+from churnwise.plans.retention import churn_rate_backtest
+from churnwise.session import new_run_folder
+from churnwise.streaming.jobs import stream_churn_scoring
 
 
 def test_report_keeps_each_family_at_its_sampling(spark):
@@ -24,3 +33,46 @@ def test_at_risk_ranks_active_customers_by_best_score(spark):
     got = [(r["customer_id"], r["score"], r["rank"]) for r in
            ex.at_risk_from(scores, top=2).orderBy("rank").collect()]
     assert got == [("a", 0.9, 1), ("b", 0.9, 2)]
+
+
+def _rounded(df):
+    return Counter((r["customer_id"], r["churned"], round(r["score"], 9)) for r in df.collect())
+
+
+def test_kept_model_scores_as_the_fitted_one_and_so_does_the_stream(spark, small):
+    path = new_run_folder(spark, "kept")
+    report = ex.final_model(spark, small, path).first()
+    assert report["auc"] > 0.6 and report["valid_rows"] == -(-(report["train_rows"] + report["valid_rows"]) // 4)
+    kept = _rounded(ex.score_customers(spark, small, path))
+    assert kept == _rounded(ex.score_customers(spark, small))
+    assert kept == _rounded(stream_churn_scoring(spark, small))
+
+
+def test_downsampled_training_rows_do_not_depend_on_partitioning(spark, small):
+    rows = fe.feature_table(spark, small).persist()
+    chosen = [_rounded(fe.build_training_sets(rows.repartition(n)).sampled("downsampled")
+                       .withColumn("score", F.col("charge_gap") + F.col("total_charges"))) for n in (1, 7)]
+    assert chosen[0] == chosen[1]
+
+
+def test_deciles_split_rows_by_score_and_keep_ties_together(spark):
+    scores = spark.createDataFrame([(i / 100, i % 2) for i in range(20)] + [(0.5, 1)] * 20, "score double, churned int")
+    got = {r["decile"]: (r["rows"], r["churn_rate"]) for r in ex.calibration_from(scores).collect()}
+    assert got == {1: (4, 0.5), 2: (4, 0.5), 3: (4, 0.5), 4: (4, 0.5), 5: (4, 0.5), 6: (20, 1.0)}
+
+
+def test_effects_add_up_to_the_score(spark, small):
+    reasons = ex.churn_reasons(spark, small)
+    effects = [c for c in reasons.columns if c.endswith("_effect")]
+    assert len(effects) == 8
+    base = reasons.select("base_score").distinct().collect()
+    assert len(base) == 1
+    for r in reasons.limit(200).collect():
+        assert r["base_score"] + sum(r[c] for c in effects) == pytest.approx(r["score"])
+        assert r[f"{r['main_reason']}_effect"] == max(r[c] for c in effects)
+
+
+def test_backtest_months_use_earlier_months_only(spark, small):
+    rows = {r["month"]: r for r in churn_rate_backtest(spark, small).collect()}
+    assert set(rows) == {"2019-11", "2019-12", "2020-01"}
+    assert all(0 <= r["churned"] <= r["customers"] for r in rows.values())
