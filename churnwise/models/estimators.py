@@ -17,6 +17,7 @@ Spark: only fitted parameters reach the driver.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
@@ -30,6 +31,8 @@ from pyspark.sql import functions as F
 
 from churnwise.operators import sampling
 
+log = logging.getLogger(__name__)
+
 FEATURES = ["monthly_charges", "total_charges", "senior_citizen", "tenure_months", "charge_gap",
             "type_one_year", "type_two_year", "internet_service_fiber_optic",
             "internet_service_no", "gender_male"]
@@ -94,11 +97,20 @@ def _probability(df: DataFrame) -> DataFrame:
     return df.withColumn("score", vector_to_array(F.col("probability"))[1])
 
 
+def warn_if_cut(depth: int, trees: Sequence) -> None:
+    """Warn if a tree stopped at Spark's depth limit although a deeper one was asked for."""
+    if depth > MAX_TREE_DEPTH and any(t.depth == MAX_TREE_DEPTH for t in trees):
+        log.warning("trees of depth %d were asked for and stopped at depth %d, the deepest Spark grows",
+                    depth, MAX_TREE_DEPTH)
+
+
 def fit_decision_tree(train: DataFrame, depth: int = 6, seed: int = SEED) -> Fitted:
     est = DecisionTreeClassifier(featuresCol=VECTOR, labelCol="label", impurity="gini",
                                  maxDepth=min(depth, MAX_TREE_DEPTH), maxBins=TREE_BINS, seed=seed,
                                  cacheNodeIds=True, maxMemoryInMB=TREE_MEMORY_MB)
-    return Fitted(est.fit(_ensure_assembled(train)), _prediction, {"depth": depth})
+    model = est.fit(_ensure_assembled(train))
+    warn_if_cut(depth, [model])
+    return Fitted(model, _prediction, {"depth": depth})
 
 
 def fit_random_forest(train: DataFrame, trees: int = 15, depth: int = 4, seed: int = SEED) -> Fitted:
@@ -106,7 +118,9 @@ def fit_random_forest(train: DataFrame, trees: int = 15, depth: int = 4, seed: i
                                 maxDepth=min(depth, MAX_TREE_DEPTH), featureSubsetStrategy="all",
                                 bootstrap=True, maxBins=FOREST_BINS, seed=seed,
                                 cacheNodeIds=True, maxMemoryInMB=TREE_MEMORY_MB)
-    return Fitted(est.fit(_ensure_assembled(train)), _prediction, {"trees": trees, "depth": depth})
+    model = est.fit(_ensure_assembled(train))
+    warn_if_cut(depth, model.trees)
+    return Fitted(model, _prediction, {"trees": trees, "depth": depth})
 
 
 def fit_linear_regression(train: DataFrame, intercept: bool = True) -> Fitted:

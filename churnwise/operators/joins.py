@@ -109,8 +109,10 @@ def outer_join_on_key(fact: DataFrame, sides: dict[str, DataFrame], key: str,
     side_table = collapse_copies({**sides, fact_name: fact.select(key)}, key, hot or ())
     in_fact = F.col(_copy_count(fact_name)) > 0
     if hot:
-        is_hot = F.col(key).isin(list(hot))
-        cold = F.coalesce(~is_hot, F.lit(True))
+        # The condition (always true) keeps Spark from copying the key test to the side
+        # table, where it would be pushed below the shuffle and split it in three.
+        is_hot = F.when(F.spark_partition_id() >= 0, F.coalesce(F.col(key).isin(list(hot)), F.lit(False)))
+        cold = ~is_hot
         # At most len(hot) rows, bounded by hot_keys.
         hot_sides = F.broadcast(side_table.where(in_fact & F.col("__hot")))
         matched = (fact.where(is_hot).join(hot_sides, on=key, how="left")

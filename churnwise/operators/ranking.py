@@ -57,6 +57,11 @@ def row_hash(seed: int, cols: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(f"seed:{seed}"), *[F.col(c) for c in cols])
 
 
+def hash_bucket(h: Column, bits: int = 16) -> Column:
+    """The top ``bits`` bits of a 64-bit hash."""
+    return F.shiftrightunsigned(h, 64 - bits).cast("int")
+
+
 def seeded_ranks(df: DataFrame, seed: int, cols: Sequence[str] | None = None,
                  bucket_bits: int = 16) -> DataFrame:
     """Distinct rows of ``df`` with ``__copies`` and a block of seeded ranks.
@@ -72,7 +77,7 @@ def seeded_ranks(df: DataFrame, seed: int, cols: Sequence[str] | None = None,
     # without this the whole upstream plan would run twice.
     keyed = materialize(distinct.withColumns({
         "__h": h,
-        "__bucket": F.shiftrightunsigned(h, 64 - bucket_bits).cast("int"),
+        "__bucket": hash_bucket(h, bucket_bits),
     }))
     # Bucket sizes: at most 2**bucket_bits rows, so the prefix sum runs on a small table.
     sizes = keyed.groupBy("__bucket").agg(F.sum("__copies").alias("__bucket_rows"))

@@ -2,20 +2,21 @@
 
 Sizes are exact (``ceil(0.25 n)`` validation rows, ``round(0.3 n)`` sampled
 rows) and the chosen rows depend only on the seed and the rows' contents:
-never on partitioning, input order or task retries. Rows are ranked by a
-seeded hash through ``seeded_ranks`` (no single-partition window) and cut at
-the wanted size; identical rows are interchangeable, so a group of copies
-simply contributes as many rows as its ranks allow.
+never on partitioning, input order or task retries. Rows are ordered by a
+seeded hash and cut at the wanted size; identical rows are interchangeable, so
+a group of copies simply contributes as many rows as fit.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.operators.ranking import expand_copies, seeded_ranks
+from churnwise.operators.ranking import expand_copies, hash_bucket, row_hash, seeded_ranks
+from churnwise.session import materialize
 
 
 def round_half_even(x: float) -> int:
@@ -31,29 +32,37 @@ def with_seeded_rank(df: DataFrame, seed: int, rank_col: str = "__rank",
     return expand_copies(ranked, "__copies", "__first", rank_col).drop("__copies", "__first")
 
 
-def split_by_rank(df: DataFrame, seed: int, first_share: float, first: str, rest: str,
-                  label_col: str = "split", size: str = "ceil") -> DataFrame:
-    """Label ``ceil`` (or half-even rounded) ``first_share * n`` rows ``first``, the rest ``rest``."""
-    ranked = with_seeded_rank(df, seed)
-    n = F.col("__n").cast("double") * F.lit(first_share)
-    if size == "ceil":
-        cut = F.ceil(n)
+def mark_chosen(df: DataFrame, seed: int, size_of: Callable[[int], int], chosen: str = "__chosen") -> DataFrame:
+    """Every row once, with ``chosen`` true for exactly ``size_of(n)`` of the ``n`` rows.
+
+    Rows fall into 65,536 buckets by a seeded hash of their values. Whole
+    buckets are taken until the size is reached, and only the rows of the
+    bucket that holds the cut are ranked, so the others are never shuffled.
+    """
+    keyed = materialize(df.withColumn("__bucket", hash_bucket(row_hash(seed, df.columns))))
+    sizes = sorted(tuple(r) for r in keyed.groupBy("__bucket").count().collect())
+    left = size_of(sum(n for _, n in sizes))
+    for bucket, n in sizes:
+        if n > left:
+            cut = bucket
+            break
+        left -= n
     else:
-        cut = F.bround(n, 0)
-    return (ranked.withColumn(label_col, F.when(F.col("__rank") <= cut, F.lit(first)).otherwise(F.lit(rest)))
-            .drop("__rank", "__n"))
+        return keyed.withColumn(chosen, F.lit(True)).drop("__bucket")
+    whole = keyed.where(F.col("__bucket") != cut).withColumn(chosen, F.col("__bucket") < cut).drop("__bucket")
+    ranked = with_seeded_rank(keyed.where(F.col("__bucket") == cut).drop("__bucket"), seed)
+    return whole.unionByName(ranked.withColumn(chosen, F.col("__rank") <= left).drop("__rank", "__n"))
 
 
 def train_valid_split(df: DataFrame, seed: int = 12345, valid_share: float = 0.25) -> DataFrame:
     """Add ``split``: exactly ``ceil(valid_share * n)`` rows 'valid', the rest 'train'."""
-    return split_by_rank(df, seed, valid_share, "valid", "train")
+    marked = mark_chosen(df, seed, lambda n: math.ceil(valid_share * n))
+    return marked.withColumn("split", F.when(F.col("__chosen"), "valid").otherwise("train")).drop("__chosen")
 
 
 def sample_fraction(df: DataFrame, fraction: float = 0.3, seed: int = 1234) -> DataFrame:
     """Exactly ``round_half_even(fraction * n)`` rows without replacement, seeded."""
-    ranked = with_seeded_rank(df, seed)
-    cut = F.bround(F.col("__n").cast("double") * F.lit(fraction), 0)
-    return ranked.where(F.col("__rank") <= cut).drop("__rank", "__n")
+    return mark_chosen(df, seed, lambda n: round_half_even(fraction * n)).where("__chosen").drop("__chosen")
 
 
 def shuffle_rows(df: DataFrame, seed: int = 1234, position: str = "position") -> DataFrame:

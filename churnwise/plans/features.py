@@ -173,12 +173,14 @@ def downsample(spark: SparkSession, folder: str) -> DataFrame:
 
 def resampled_class_counts(spark: SparkSession, folder: str) -> DataFrame:
     ft = feature_table_from(customer_view(spark, folder))
-    out = None
-    for name in SAMPLINGS:
-        part = (resample(ft, name).groupBy(LABEL).agg(F.count(F.lit(1)).alias("rows"))
-                .select(F.lit(name).alias("sampling"), LABEL, "rows"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    n, churned = F.col("n"), F.col(LABEL) == 1
+    rows = {"original": n,
+            "upsampled": F.when(churned, n * UPSAMPLE_REPEAT).otherwise(n),
+            "downsampled": F.when(churned, n).otherwise(F.bround(n * F.lit(DOWNSAMPLE_FRACTION), 0).cast("bigint"))}
+    # The samplers' sizes are exact, so counting the feature rows once is enough.
+    sizes = F.explode(F.array(*[F.struct(F.lit(s).alias("sampling"), rows[s].alias("rows")) for s in SAMPLINGS]))
+    return (ft.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n")).select(LABEL, sizes.alias("s"))
+            .select("s.sampling", LABEL, "s.rows").where(F.col("rows") > 0))
 
 
 def one_hot_encode(spark: SparkSession, folder: str) -> DataFrame:

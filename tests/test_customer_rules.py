@@ -91,5 +91,14 @@ def test_hot_keys_join_without_shuffle_gives_the_same_rows(spark, small):
     plain = consolidate(src, hot_key_min_rows=10**9)
     assert normalized(hot_path.collect()) == normalized(plain.collect())
     hot_path.collect()
-    plan = hot_path._jdf.queryExecution().executedPlan().toString()
+    plan = hot_path._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert "BroadcastHashJoin" in plan
+    # Contracts are read for hot and other keys, and all four sources once for the side table.
+    assert plan.count("FileScan") <= 6
+
+
+def test_rows_of_many_copies_repeat_in_parts(spark):
+    from churnwise.operators.joins import repeat_rows
+    df = spark.createDataFrame([("a", 1), ("b", 25), ("c", 10)], "k string, n int")
+    got = {r["k"]: r["count"] for r in repeat_rows(df, F.col("n"), chunk=10).groupBy("k").count().collect()}
+    assert got == {"a": 1, "b": 25, "c": 10}
