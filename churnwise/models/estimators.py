@@ -131,11 +131,13 @@ def fit_linear_regression(train: DataFrame, intercept: bool = True) -> Fitted:
 
 
 def fit_logistic_regression(train: DataFrame, c: float = 10.0, penalty: str = "l2",
-                            balanced: bool = True, max_iter: int = 100, tol: float = 1e-4) -> Fitted:
+                            balanced: bool = True, max_iter: int = 100, tol: float = 1e-4,
+                            rows: int | None = None) -> Fitted:
     """Logistic regression minimising C * sum(w * loss) + penalty(beta).
 
     Spark minimises mean(w * loss) + regParam * penalty, so regParam is
-    1 / (C * sum of weights); the L2 penalty carries the usual 1/2.
+    1 / (C * sum of weights); the L2 penalty carries the usual 1/2. ``rows`` saves
+    counting the training rows where their number is known.
     """
     df = _ensure_assembled(train)
     if balanced:
@@ -144,7 +146,7 @@ def fit_logistic_regression(train: DataFrame, c: float = 10.0, penalty: str = "l
         total = df.agg(F.sum("weight")).first()[0]
     else:
         df = df.withColumn("weight", F.lit(1.0))
-        total = df.count()
+        total = df.count() if rows is None else rows
     reg = 1.0 / (c * total) if total else 0.0
     est = LogisticRegression(featuresCol=VECTOR, labelCol="label", weightCol="weight",
                              regParam=reg, elasticNetParam=1.0 if penalty == "l1" else 0.0,

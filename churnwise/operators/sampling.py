@@ -19,6 +19,9 @@ from churnwise.operators.ranking import expand_copies, hash_bucket, row_hash, se
 from churnwise.session import materialize
 
 
+ROWS_PER_PARTITION = 50_000
+
+
 def round_half_even(x: float) -> int:
     """Round to the nearest integer, halves to even."""
     return int(round(x))
@@ -75,11 +78,10 @@ def place_rows(df: DataFrame, seed: int = 1234) -> DataFrame:
     """``df`` in partitions that depend on its rows alone, not on the cluster or the input order.
 
     Seeded fits draw random numbers per partition, so this makes them
-    repeatable. The number of partitions grows with the square root of the
-    rows (about 5 for 20 thousand rows, a thousand for a billion), so that
-    neither tasks nor rows per task grow too many.
+    repeatable. Iterative fits run a job per step, so a partition holds enough
+    rows to be worth a task.
     """
-    parts = max(1, round(df.count() ** 0.5 / 30))
+    parts = max(1, math.ceil(df.count() / ROWS_PER_PARTITION))
     ranked = with_seeded_rank(df, seed)
     return (ranked.repartitionById(parts, F.pmod("__rank", F.lit(parts)).cast("int"))
             .sortWithinPartitions("__rank").drop("__rank", "__n"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from churnwise.models import estimators as est
 from churnwise.models import tuning
 from churnwise.models.final import KeptModel, load_model
-from churnwise.models.knn import knn_scores
+from churnwise.models.knn import knn_scores, knn_scores_of_sets
 from churnwise.operators.metrics import roc_auc_value
 from churnwise.operators.ranking import ordered_prefix_sums
 from churnwise.plans import features as fe
@@ -37,6 +37,8 @@ LABEL_SCORED = {"decision_tree", "logistic_regression"}
 REPORTED_SAMPLING = {m: "original" for m in MODELS}
 REPORTED_SAMPLING.update({"decision_tree": "downsampled", "logistic_regression": "upsampled"})
 KNN_K = 100
+# The first two span the neighbour search's grid; total charges nearly follow from them.
+GRID_ORDER = ["monthly_charges", "tenure_months", "total_charges", "charge_gap"]
 
 
 @dataclass
@@ -79,7 +81,7 @@ def fit_fixed(name: str, train: DataFrame, valid: DataFrame):
     if name == "mlp":
         return est.fit_mlp(train).score
     if name == "knn":
-        return lambda df: knn_scores(train, df, fe.FEATURES, fe.CONTINUOUS_FEATURES, KNN_K)
+        return lambda df: knn_scores(train, df, fe.FEATURES, GRID_ORDER, KNN_K)
     raise ValueError(name)
 
 
@@ -110,7 +112,7 @@ mlp_classifier = _query("mlp")
 def approx_knn_classifier(spark: SparkSession, folder: str, sampling: str = "original") -> DataFrame:
     """Nearest-neighbour scores that accept the first grid level with enough candidates."""
     p = prepare(spark, folder, [sampling])
-    return knn_scores(p.train[sampling], p.valid, fe.FEATURES, fe.CONTINUOUS_FEATURES, KNN_K, approximate=True)
+    return knn_scores(p.train[sampling], p.valid, fe.FEATURES, GRID_ORDER, KNN_K, approximate=True)
 
 
 # --------------------------------------------------------------------------------------
@@ -242,6 +244,14 @@ def _logistic_cells(p: Prepared) -> list:
     return out
 
 
+def _knn_cells(p: Prepared) -> list:
+    # One search: the samplings are copies of the same rows.
+    scored = materialize(knn_scores_of_sets([p.train[s] for s in fe.SAMPLINGS], p.valid, fe.FEATURES,
+                                            GRID_ORDER, KNN_K))
+    return [("knn", s, _auc(scored.select(est.KEY, est.LABEL, F.col("scores")[i].alias("score"))))
+            for i, s in enumerate(fe.SAMPLINGS)]
+
+
 def _simple_cells(name: str, fit: Callable) -> Callable[[Prepared], list]:
     def run(p: Prepared) -> list:
         aucs = tuning.parallel_map(lambda s: _auc(fit(p, s)), fe.SAMPLINGS, len(fe.SAMPLINGS))
@@ -259,8 +269,7 @@ FAMILY_CELLS = [
     _logistic_cells,
     _simple_cells("boosted_classifier",
                   lambda p, s: est.fit_boosted_classifier(p.train[s], p.valid).score(p.valid)),
-    _simple_cells("knn", lambda p, s: knn_scores(p.train[s], p.valid, fe.FEATURES,
-                                                 fe.CONTINUOUS_FEATURES, KNN_K)),
+    _knn_cells,
     _simple_cells("mlp", lambda p, s: est.fit_mlp(p.train[s]).score(p.valid)),
 ]
 

@@ -87,3 +87,46 @@ def test_boosting_scores_with_its_best_round(sets):
     want = sorted((r["customer_id"], round(r["prediction"], 9)) for r in ref.transform(valid).collect())
     got = sorted((r["customer_id"], round(r["score"], 9)) for r in fitted.score(valid).collect())
     assert got == want
+
+
+def test_parts_of_a_forest_equal_smaller_forests(sets):
+    from churnwise.models import trees
+    train, valid = est.assemble(sets.train), est.assemble(sets.valid)
+
+    def mse(scored):
+        return scored.agg(F.avg((F.col("churned") - F.col("score")) ** 2)).first()[0]
+    forest = est.fit_random_forest(train, 6, 8)
+    whole, shallow, first = trees.forest_mse(forest.model, [(6, 8), (6, 3), (1, 8)], valid, est.FEATURES, est.LABEL)
+    assert whole == pytest.approx(mse(forest.score(valid)))
+    assert shallow == pytest.approx(mse(est.fit_random_forest(train, 6, 3).score(valid)))
+    assert first == pytest.approx(mse(forest.model.trees[0].transform(valid).withColumn("score", F.col("prediction"))))
+
+
+def test_logistic_search_scores_each_model_on_its_own_fold(sets):
+    from churnwise.models import tuning
+    train = est.assemble(sets.train)
+    [(_, _, accuracy)] = tuning.grid_search_logistic(train, [(1.0, "l2")], k=2)
+    folded = tuning.with_folds(train, 2, stratified=True)
+    separate = []
+    for fold in range(2):
+        fitted = est.fit_logistic_regression(folded.where(F.col("fold") != fold), 1.0, "l2", balanced=False)
+        scored = fitted.score(folded.where(F.col("fold") == fold))
+        separate.append(scored.agg(F.avg((F.col("churned") == F.col("score")).cast("double"))).first()[0])
+    assert accuracy == pytest.approx(sum(separate) / 2)
+
+
+def test_neighbours_in_several_training_sets_at_once(sets):
+    from churnwise.models.knn import knn_scores_of_sets
+    trains = [sets.train, sets.sampled("upsampled"), sets.sampled("downsampled"), sets.train.limit(0)]
+    together = knn_scores_of_sets(trains, sets.valid, fe.FEATURES, fe.CONTINUOUS_FEATURES, 20).collect()
+    for i, train in enumerate(trains[1:3], 1):
+        alone = knn_scores(train, sets.valid, fe.FEATURES, fe.CONTINUOUS_FEATURES, 20).collect()
+        assert (sorted((r["customer_id"], r["scores"][i]) for r in together)
+                == sorted((r["customer_id"], r["score"]) for r in alone))
+    assert all(r["scores"][3] is None for r in together)
+
+
+def test_approximate_neighbours_rank_churn_about_as_well(sets):
+    exact, approximate = (roc_auc_value(knn_scores(sets.train, sets.valid, fe.FEATURES, fe.CONTINUOUS_FEATURES, 50, fast),
+                                        "churned", "score") for fast in (False, True))
+    assert approximate == pytest.approx(exact, abs=0.05)
