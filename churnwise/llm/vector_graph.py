@@ -1,16 +1,18 @@
 """Near-duplicate vectors, found by range search over a robust-pruned flat graph.
 
-Vectors are dealt to overlapping shards around centroids. In each shard every
+Vectors are dealt to overlapping shards around centroids, so that both vectors of
+every link share a shard: the one that holds the point halfway between them. Large
+shards are split into blocks, and each two blocks are searched together. There every
 vector gets a short list of neighbours by robust pruning: the nearest candidate
-stays and removes those it is much nearer to than the vector is. The lists of
-all shards are joined into one graph. A greedy search from the shard's medoid
-leads to each vector's surroundings, then widens over all neighbours in range.
-Each pair found is verified in double precision.
+stays and removes those it is much nearer to than the vector is. A greedy search
+from the medoid leads to each vector's surroundings, then widens over all
+neighbours in range. Each pair found is verified in double precision.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -62,16 +64,18 @@ def range_search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, le
     graph is a second start. From every vector in range the search then goes on to all its neighbours.
     """
     medoid = int(np.argmax(vectors @ vectors.mean(axis=0)))
-    seen = np.zeros((len(queries), len(vectors)), bool)
+    seen = np.zeros((len(queries), len(vectors) + 1), bool)
+    seen[:, -1] = True  # where a list has no further neighbour (-1)
     found_q, found_v = [], []
 
-    def visit(q: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Cosines of the pairs not met before; those in range are noted."""
-        pairs = np.unique(q[v >= 0].astype(np.int64) * len(vectors) + v[v >= 0])
-        q, v = pairs // len(vectors), pairs % len(vectors)
-        new = ~seen[q, v]
-        q, v = q[new], v[new]
-        seen[q, v] = True
+    def visit(q: np.ndarray, columns: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Cosines of the pairs of ``q`` and each column not met before; those in range are noted."""
+        new = np.zeros_like(seen)
+        for v in columns:
+            new[q, v] = True
+        new &= ~seen
+        np.logical_or(seen, new, out=seen)
+        q, v = np.nonzero(new)
         cosine = np.concatenate([np.einsum("pd,pd->p", vectors[queries[q[a:a + 65536]]], vectors[v[a:a + 65536]])
                                  for a in range(0, len(q), 65536)] or [np.zeros(0)])
         close = cosine >= least
@@ -79,9 +83,7 @@ def range_search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, le
         found_v.append(v[close])
         return q, v, cosine
 
-    everyone = np.arange(len(queries))
-    best = np.stack([np.full(len(queries), medoid), queries], axis=1)
-    q, v, cosine = visit(np.repeat(everyone, 2), best.ravel())
+    q, v, cosine = visit(np.arange(len(queries)), [np.full(len(queries), medoid), queries])
     pool_q, pool_v, pool_c, pool_open = q, v, cosine, np.ones(len(q), bool)
     while pool_open.any():
         # Each query goes on from the best vector of its beam that it has not left yet.
@@ -89,7 +91,7 @@ def range_search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, le
         first = order[np.unique(pool_q[order], return_index=True)[1]]
         first = first[pool_open[first]]
         pool_open[first] = False
-        q, v, cosine = visit(np.repeat(pool_q[first], graph.shape[1]), graph[pool_v[first]].ravel())
+        q, v, cosine = visit(pool_q[first], graph[pool_v[first]].T)
         pool_q, pool_v = np.append(pool_q, q), np.append(pool_v, v)
         pool_c, pool_open = np.append(pool_c, cosine), np.append(pool_open, np.ones(len(q), bool))
         order = np.lexsort((-pool_c, pool_q))
@@ -99,7 +101,7 @@ def range_search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, le
         pool_q, pool_v, pool_c, pool_open = pool_q[kept], pool_v[kept], pool_c[kept], pool_open[kept]
     front_q, front_v = np.concatenate(found_q), np.concatenate(found_v)
     while len(front_q):
-        q, v, cosine = visit(np.repeat(front_q, graph.shape[1]), graph[front_v].ravel())
+        q, v, cosine = visit(front_q, (column[front_v] for column in graph.T))
         front_q, front_v = q[cosine >= least], v[cosine >= least]
     q, v = np.concatenate(found_q), np.concatenate(found_v)
     other = queries[q] != v
@@ -119,8 +121,11 @@ def _spanning(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         label = new
 
 
-def _centroids(vectors: DataFrame, count: int, most: int) -> np.ndarray:
-    """Centroids by a few rounds of k-means over at most ``most`` vectors, chosen by a hash of their id."""
+def _centroids(vectors: DataFrame, count: int, most: int, apart: float) -> np.ndarray:
+    """Centroids by a few rounds of k-means over at most ``most`` vectors, chosen by a hash of their id.
+
+    Of centroids less than ``apart`` from each other one stays: they would share nearly all their vectors.
+    """
     sample = vectors.orderBy(F.xxhash64("rep"), "rep").limit(most).select("vector").toArrow()
     rows = _matrix(sample["vector"])
     centres = rows[:count]
@@ -130,11 +135,28 @@ def _centroids(vectors: DataFrame, count: int, most: int) -> np.ndarray:
         np.add.at(sums, nearest, rows)
         norms = np.linalg.norm(sums, axis=1, keepdims=True)
         centres = np.where(norms > 0, sums / np.maximum(norms, 1e-12), centres)
-    return centres
+    kept = centres[:1]
+    for centre in centres[1:]:
+        if (np.linalg.norm(kept - centre, axis=1) >= apart).all():
+            kept = np.vstack([kept, centre])
+    return kept
+
+
+def shards_near(vector: np.ndarray, centres: np.ndarray, reach: float) -> np.ndarray:
+    """Centroids whose cell may hold a point within ``reach`` of the vector.
+
+    A cell holds the points that no other centroid is nearer to. A vector further than
+    ``reach`` beyond the plane between two centroids cannot reach the cell on the other side.
+    """
+    pull = centres @ vector
+    best = np.argmax(pull)
+    near = np.flatnonzero(pull[best] - pull <= reach * np.linalg.norm(centres - centres[best], axis=1) + 1e-9)
+    between = np.linalg.norm(centres[near, None] - centres[None, near], axis=2)
+    return near[(pull[near][None, :] - pull[near][:, None] <= reach * between + 1e-9).all(axis=1)]
 
 
 def link_vectors(vectors: DataFrame, least: float = 0.98, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
-                 degree: int = 32, alpha: float = 1.2, shard_rows: int = 1000, overlap: int = 2, sample: int = 50_000) -> DataFrame:
+                 degree: int = 32, alpha: float = 1.2, shard_rows: int = 1000, block_rows: int = 4000, sample: int = 50_000) -> DataFrame:
     """Links between vectors of equal label with a cosine of ``least`` or more.
 
     Returns ``vec_id``, ``n_links`` (other vectors linked directly),
@@ -142,8 +164,10 @@ def link_vectors(vectors: DataFrame, least: float = 0.98, id_col: str = "vec_id"
     own id) for every row. Vectors that are null, empty, zero or hold a null or
     non-finite component, and those without a label, link with nothing. Equal
     vectors are searched once and counted each. Centroids are fitted on at most
-    ``sample`` vectors; every vector is indexed, in ``overlap`` shards of about
-    ``shard_rows`` rows. The search is approximate: ``measure_recall`` audits it.
+    ``sample`` vectors, one for about ``shard_rows`` rows; every vector is indexed in
+    all shards that can hold the middle of one of its links. Shards of more than
+    ``block_rows`` rows are searched by pairs of blocks. No link is lost to the
+    division; the search of the graph is approximate: ``measure_recall`` audits it.
     """
     rows = vectors.select(F.col(id_col).alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"), F.col(label_col).alias("label"))
     sound = (F.size("vector") > 0) & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) \
@@ -151,7 +175,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.98, id_col: str = "vec_id"
     rows = rows.withColumn("sound", F.coalesce(sound, F.lit(False)))
     classes = materialize(rows.where("sound").groupBy("label", "vector").agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies"))
                           .withColumn("width", F.size("vector")))
-    links, edges = _search(classes, least, degree, alpha, shard_rows, overlap, sample)
+    links, edges = _search(classes, least, degree, alpha, shard_rows, block_rows, sample)
     groups = components(edges).select(F.col("node").alias("rep"), F.col("component").alias("component"))
     found = classes.join(links, "rep", "left").join(groups, "rep", "left").select(
         "label", "vector", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
@@ -161,16 +185,17 @@ def link_vectors(vectors: DataFrame, least: float = 0.98, id_col: str = "vec_id"
     return linked.unionByName(alone).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
 
 
-def _search(classes: DataFrame, least: float, degree: int, alpha: float, shard_rows: int, overlap: int, sample: int) -> tuple[DataFrame, DataFrame]:
+def _search(classes: DataFrame, least: float, degree: int, alpha: float, shard_rows: int, block_rows: int, sample: int) -> tuple[DataFrame, DataFrame]:
     """Number of linked vectors for each class of equal vectors, and links that join the classes' components."""
     kind = classes.schema["rep"].dataType.simpleString()
     plan = [(r["label"], r["width"], r["n"]) for r in classes.groupBy("label", "width").agg(F.count("*").alias("n")).collect()]
     label_kind = classes.schema["label"].dataType.simpleString()
+    reach = math.sqrt(max(2 - 2 * least, 0)) / 2  # from a vector to the middle of its longest link
     centres = {}
     for width, total in {w: sum(n for _, x, n in plan if x == w) for _, w, _ in plan}.items():
         # A label's vectors are dealt by themselves, so shards of the usual size need fewer centroids.
         largest = max(n for _, w, n in plan if w == width)
-        centres[width] = _centroids(classes.where(F.col("width") == width), max(1, min(math.ceil(largest / shard_rows), sample)), sample)
+        centres[width] = _centroids(classes.where(F.col("width") == width), max(1, min(math.ceil(largest / shard_rows), sample)), sample, 4 * reach)
     shared = classes.sparkSession.sparkContext.broadcast(centres)
 
     @F.arrow_udf("array<int>")
@@ -178,42 +203,43 @@ def _search(classes: DataFrame, least: float, degree: int, alpha: float, shard_r
         out = []
         for v in vector:
             row = np.asarray(v.values, np.float64)
-            out.append(np.argsort(-(shared.value[len(row)] @ (row / np.linalg.norm(row))), kind="stable")[:overlap].tolist())
+            out.append(shards_near(row / np.linalg.norm(row), shared.value[len(row)], reach).tolist())
         return pa.array(out, pa.list_(pa.int32()))
 
-    placed = materialize(classes.withColumn("shards", near("vector")))
-    members = placed.select("label", "width", "rep", "vector", "copies", F.posexplode("shards").alias("place", "shard"))
-
-    def build(table: pa.Table) -> pa.Table:
-        graph, reps = robust_prune(_matrix(table["vector"]), degree, alpha), table["rep"].to_numpy()
-        near = [reps[g[g >= 0]].tolist() for g in graph]
-        return pa.table({"rep": table["rep"], "near": pa.array(near, pa.list_(table.schema.field("rep").type))})
-
     key = ["label", "width", "shard"]
-    lists = members.groupBy(*key).applyInArrow(build, f"rep {kind}, near array<{kind}>")
-    union = materialize(lists.groupBy("rep").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")))
+    placed = materialize(classes.withColumn("shards", near("vector")))
+    members = placed.withColumn("shard", F.explode("shards"))
+    sizes = members.groupBy(*key).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    # Each row meets every block of its shard, its own included.
+    members = members.join(F.broadcast(sizes), key).withColumn("block", F.pmod(F.xxhash64("rep"), "blocks")) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))) \
+        .select(*key, "rep", "vector", "copies", "shards", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
 
     def search(table: pa.Table) -> pa.Table:
-        reps, copies = table["rep"].to_numpy(), table["copies"].to_numpy()
-        lists = table["near"].to_pylist()
-        place = {r: i for i, r in enumerate(reps.tolist())}
-        graph = np.full((len(reps), overlap * degree), -1, np.int32)
-        for i, near in enumerate(lists):
-            own = [place[r] for r in near if r in place]  # a neighbour in no common shard is searched elsewhere
-            graph[i, :len(own)] = own
-        matrix, home = _matrix(table["vector"]), np.flatnonzero(table["place"].to_numpy() == 0)
-        others, a, b = np.zeros(len(reps), np.int64), [], []
-        for at in range(0, len(home), 1000):
-            queries = home[at:at + 1000]
-            q, v = range_search(matrix, graph, queries, least)
-            others += np.bincount(queries[q], copies[v], minlength=len(reps)).astype(np.int64)
-            a.append(queries[q])
-            b.append(v)
-        group = _spanning(np.concatenate(a), np.concatenate(b), len(reps)) if a else np.arange(len(reps))
-        told = np.flatnonzero((others > 0) | (group != np.arange(len(reps))))
+        matrix, reps, copies = _matrix(table["vector"]), table["rep"].to_numpy(), table["copies"].to_numpy().astype(float)
+        graph = robust_prune(matrix, degree, alpha)
+        linked = np.zeros((len(reps), len(reps)), bool)
+        for at in range(0, len(reps), 500):
+            q, v = range_search(matrix, graph, np.arange(at, min(at + 500, len(reps))), least)
+            linked[at + q, v] = linked[v, at + q] = True
+        # Links within a block are counted where it is searched alone, links in several shards in the first of them.
+        if table["low"][0] != table["high"][0]:
+            block = table["block"].to_numpy()
+            linked &= block[:, None] != block[None, :]
+        shards = table["shards"].combine_chunks()
+        owner, shard = np.repeat(np.arange(len(reps)), shards.value_lengths()), shards.flatten().to_numpy()
+        for earlier in np.unique(shard[shard < table["shard"][0].as_py()]):
+            both = owner[shard == earlier]
+            linked[np.ix_(both, both)] = False
+        others, group = np.zeros(len(reps), np.int64), np.arange(len(reps))
+        for at in range(0, len(reps), 500):
+            others[at:at + 500] = linked[at:at + 500] @ copies
+            a, b = np.nonzero(linked[at:at + 500])
+            group = _spanning(np.append(at + a, np.arange(len(reps))), np.append(b, group), len(reps))
+        told = np.flatnonzero(others)
         return pa.table({"rep": pa.array(reps[told]), "others": pa.array(others[told]), "other": pa.array(reps[group[told]])})
 
-    found = materialize(members.join(union, "rep").groupBy(*key).applyInArrow(search, f"rep {kind}, others bigint, other {kind}"))
+    found = materialize(members.groupBy(*key, "low", "high").applyInArrow(search, f"rep {kind}, others bigint, other {kind}"))
     return found.groupBy("rep").agg(F.sum("others").alias("others")), found.select("rep", "other")
 
 

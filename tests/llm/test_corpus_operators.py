@@ -193,6 +193,18 @@ def test_vector_links_match_all_pairs(spark):
     assert measure_recall(df.where("vec_id < 600"), found, every=10) >= 0.9
 
 
+def test_links_within_a_large_group_of_near_copies_are_all_found(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(900, 16))
+    x[:400] = x[0] + rng.normal(size=(400, 16)) * 0.07 * np.linalg.norm(x[0]) / 4
+    df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    true = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    got = {r["vec_id"]: r["n_links"] for r in link_vectors(df, shard_rows=30).collect()}
+    in_blocks = {r["vec_id"]: r["n_links"] for r in link_vectors(df, shard_rows=30, block_rows=150).collect()}
+    assert true.sum() > 100_000 and [got[i] for i in range(900)] == [in_blocks[i] for i in range(900)] == true.tolist()
+
+
 def test_pipeline_stages_accept_odd_and_empty_tables(spark, odd, tmp_path):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     for table in (docs, docs.limit(0)):
