@@ -2,8 +2,10 @@
 
 Two generative models are counted over hashed n-grams: one of the target texts,
 one of the whole corpus. The ratio of the probabilities they give a passage is its
-importance weight, and a document has the weight of its worst passage. Adding seeded Gumbel noise to the logarithm and taking the
-largest k draws k documents without replacement in proportion to their weights.
+importance weight, and a document has the weight of its worst passage, compared with
+the worst passage to expect in a target text of that length. Adding seeded Gumbel noise
+to the logarithm and taking the largest k draws k documents without replacement in
+proportion to their weights.
 """
 
 from __future__ import annotations
@@ -70,10 +72,10 @@ def log_ratios(target: np.ndarray, raw: np.ndarray, prior: float = 1.0) -> np.nd
     return np.log((target + prior) / (expected + prior))
 
 
-def importance_weights(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
-    """``doc_id`` and the logarithm of each text's importance weight, which is that of its worst passage.
+def worst_passages(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
+    """``doc_id``, the logarithm of the importance weight of each text's ``worst`` passage, and its number of ``passages``.
 
-    So one bad passage counts as much in a long text as in a short one. Null and empty texts have 0.
+    So one bad passage counts as much in a long text as in a short one. Texts without words or marks have no passages.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ratios)
 
@@ -83,11 +85,25 @@ def importance_weights(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
                 part = batch.slice(at, 1000)
                 found, where, first = features(part.column(1), len(shared.value))
                 weights = np.bincount(where, shared.value[found], minlength=int(where.max(initial=first[-1])) + 1)
-                weights = np.minimum.reduceat(weights.astype(float), first)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(weights)], ["doc_id", "log_weight"])
+                worst = np.minimum.reduceat(weights.astype(float), first)
+                passages = np.diff(np.append(first, len(weights)))
+                passages[np.bincount(where, minlength=len(weights))[first] == 0] = 0
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(worst), pa.array(passages)], ["doc_id", "worst", "passages"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, log_weight double")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, worst double, passages bigint")
+
+
+def expected_worst(texts: DataFrame) -> Column:
+    """Worst passage to expect for a number of ``passages``: a line over its logarithm, fitted to the table's texts.
+
+    The more passages a text has, the lower its worst one is by chance alone.
+    """
+    size = F.log2("passages")
+    fit = texts.where("passages > 0").agg(F.avg("worst").alias("worst"), F.avg(size).alias("size"),
+                                          F.covar_pop("worst", size).alias("both"), F.var_pop(size).alias("spread")).first()
+    slope = min(fit["both"] / fit["spread"], 0.0) if fit["spread"] else 0.0
+    return F.lit((fit["worst"] or 0.0) - slope * (fit["size"] or 0.0)) + F.lit(slope) * size
 
 
 def gumbel(key: Column, seed: int) -> Column:
@@ -101,14 +117,20 @@ def resample(docs: DataFrame, target: DataFrame, share: float, id_col: str = "do
     """Draw ``share`` of the rows, favouring those that resemble the ``target`` texts.
 
     Returns ``doc_id``, ``log_weight`` and ``rank`` (1 is drawn first) of the
-    rows drawn. Models hold ``buckets`` numbers, whatever the corpus size. Null
-    and empty texts have weight one; repeated rows get equal noise and are
-    ranked next to each other; an empty table gives an empty result.
+    rows drawn. Models hold ``buckets`` numbers, whatever the corpus size. A
+    quarter of the target texts is kept out of the model and tells what to expect
+    of texts of each length. Null and empty texts have weight zero and are drawn
+    last; repeated rows get equal noise and are ranked next to each other; an
+    empty table gives an empty result.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    ratios = log_ratios(count_features(target.select(F.col(text_col).cast("string").alias("text")), buckets),
-                        count_features(docs, buckets))
-    keyed = materialize(importance_weights(docs, ratios).withColumn("key", -F.col("log_weight") - gumbel(F.col("doc_id"), seed)))
+    target = target.select(F.lit(0).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    kept_out = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
+    ratios = log_ratios(count_features(target.where(~kept_out), buckets), count_features(docs, buckets))
+    expected = expected_worst(worst_passages(target.where(kept_out), ratios))
+    weighed = worst_passages(docs, ratios).select(
+        "doc_id", F.when(F.col("passages") > 0, F.col("worst") - expected).otherwise(F.lit(float("-inf"))).alias("log_weight"))
+    keyed = materialize(weighed.withColumn("key", -F.col("log_weight") - gumbel(F.col("doc_id"), seed)))
     most = round(share * keyed.count())
     return ordered_positions(keyed, ["key", "doc_id"], "rank").where(F.col("rank") <= most).select("doc_id", "log_weight", "rank")
 

@@ -159,6 +159,17 @@ def test_resampling_leaves_out_what_the_target_lacks(spark):
     assert len(drawn) == round(0.7 * 362) and not any(1000 <= i < 1060 for i in drawn)
 
 
+def test_resampling_draws_long_and_short_texts_alike(spark):
+    rng = np.random.default_rng(6)
+    text = lambda words, first: " ".join(f"w{first + int(w)}" for w in np.minimum(rng.zipf(1.3, words), 5000))
+    good = [(i, text(2000 if i % 2 else 60, 0)) for i in range(600)]
+    bad = [(1000 + i, text(300, 3)) for i in range(200)]
+    docs = spark.createDataFrame(good + bad + [(2000 + i, None if i % 2 else " ") for i in range(100)], "doc_id long, text string")
+    drawn = {r["doc_id"] for r in resample(docs, docs.where("doc_id < 300"), 0.5).collect()}
+    long, short = (sum(i in drawn for i in range(300 + odd, 600, 2)) / 150 for odd in (1, 0))
+    assert abs(long - short) < 0.25 and not any(i >= 2000 for i in drawn), (long, short)
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # Made-up calls: b uses a, c and d use each other, e breaks its schema, f has no answer, g is an answer alone.
     use = lambda x: json.dumps({"q": {"$result": x}})
