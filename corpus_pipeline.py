@@ -6,8 +6,8 @@ files. ``run`` writes what a stage keeps before the next one reads it, so a lost
 executor never repeats an earlier stage.
 
 Every stage accepts nulls in any column, empty tables, repeated rows and extra
-columns. Documents without an id are kept as they are by the duplicate stage
-unless they repeat a document that has one.
+columns. The duplicate stage keeps one document of each group, and one without
+an id only where no document of its group has one.
 """
 
 from __future__ import annotations
@@ -31,9 +31,12 @@ def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group, once."""
-    first = (simhash_groups(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-             .select(F.col("doc_id").alias("kept_id")).distinct())
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    # Ids may be missing or repeated; with the text's hash each document has a key of its own.
+    keyed = docs.select(F.struct("*").alias("doc"), F.struct(
+        F.col("doc_id").isNull().alias("nameless"), "doc_id", F.xxhash64("text").alias("text")).alias("key"))
+    first = (simhash_groups(keyed.select("key", "doc.text"), id_col="key").where(F.col("doc_id") == F.col("component_id"))
+             .select(F.col("doc_id").alias("kept_key")).distinct())
+    kept = keyed.join(first, F.col("key") == F.col("kept_key"), "left_semi").select("doc.*")
     return kept.dropDuplicates(["doc_id", "text"])
 
 

@@ -216,6 +216,14 @@ def test_links_within_a_large_group_of_near_copies_are_all_found(spark):
     assert true.sum() > 100_000 and [got[i] for i in range(900)] == [in_blocks[i] for i in range(900)] == true.tolist()
 
 
+def test_near_copies_without_an_id_are_dropped(spark):
+    named, nameless = _prose(21, 3000), _prose(22, 3000)
+    rows = [(1, named), (None, named + " end"), (None, nameless), (None, nameless + " end"), (None, nameless), (2, _prose(23, 3000)), (2, named + " fin")]
+    kept = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    got = [(r["doc_id"], r["text"][:200]) for r in kept.collect()]
+    assert sorted(got, key=str) == sorted([(1, named[:200]), (None, nameless[:200]), (2, rows[5][1][:200])], key=str)
+
+
 def test_pipeline_stages_accept_odd_and_empty_tables(spark, odd, tmp_path):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     for table in (docs, docs.limit(0)):
