@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnwise.llm.words import NOT_ALPHANUMERIC, Words, hash_words
+from churnwise.llm.words import NOT_ALPHANUMERIC, Words, hash_words, text_bytes
 from churnwise.session import materialize
 
 #: Documents that are judged against the same threshold.
@@ -36,7 +36,9 @@ Postings = tuple[np.ndarray, np.ndarray]  # ascending documents of a batch, and
 
 def _terms(texts: pa.Array) -> Words:
     """Runs of letters and digits, A-Z in lower case; beyond ASCII every character is part of a term."""
-    return hash_words(pc.ascii_lower(texts.cast(pa.large_string())), NOT_ALPHANUMERIC)
+    data, bounds = text_bytes(texts)
+    lower = np.where((data >= ord("A")) & (data <= ord("Z")), data + np.uint8(32), data)
+    return hash_words(pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(bounds), pa.py_buffer(lower)), NOT_ALPHANUMERIC)
 
 
 def _batches(batches: Iterator[pa.RecordBatch], most_bytes: int = 16 << 20) -> Iterator[tuple[pa.Array, pa.Array]]:

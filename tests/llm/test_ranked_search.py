@@ -6,7 +6,9 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
+from churnwise.llm.ranked_search import _terms as _terms_of
 from churnwise.llm.ranked_search import best_documents, rank_documents
 
 
@@ -40,6 +42,7 @@ def test_ranks_match_plain_scores(spark):
     queries = [(1, "ka0 ka1 ka2 É3 中5"), (2, "Zo39! zo39"), (3, None), (4, "unseen"), (5, " ".join(vocabulary)), (6, "é3 É3")]
     frame = spark.createDataFrame([(i, t, 5, "x") for i, t in docs], "doc_id long, text string, score int, query string").repartition(3)
     items = spark.createDataFrame(queries + queries[:1], "item_id long, text string")
+    assert len(_terms_of(pa.array(["Ab", "", "x"])[1:]).hashes) == 1  # a slice of a longer column
     for block in (1 << 20, 40):  # one block of queries and several
         got = {(r["item_id"], r["rank"]): (r["doc_id"], r["score"]) for r in rank_documents(frame, items, 20, block).collect()}
         assert got == _expected(docs, queries, 20)
