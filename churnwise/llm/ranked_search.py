@@ -19,16 +19,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnwise.llm.words import NOT_ALPHANUMERIC, Words, hash_words, text_bytes
+from churnwise.llm.words import NOT_ALPHANUMERIC, Words, bounded_batches, hash_words, text_bytes
 from churnwise.session import materialize
 
 #: Documents that are judged against the same threshold.
 _BLOCK = 1024
 
+#: Text that a task indexes at a time.
+_BATCH_BYTES = 16 << 20
+
 _MERGE_GROUPS = 256
 
 Postings = tuple[np.ndarray, np.ndarray]  # ascending documents of a batch, and what the term adds to each
@@ -41,18 +43,6 @@ def _terms(texts: pa.Array) -> Words:
     return hash_words(pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(bounds), pa.py_buffer(lower)), NOT_ALPHANUMERIC)
 
 
-def _batches(batches: Iterator[pa.RecordBatch], most_bytes: int = 16 << 20) -> Iterator[tuple[pa.Array, pa.Array]]:
-    """Ids and texts in groups of at most so many bytes, unless one text is longer."""
-    for batch in batches:
-        total = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False))
-        start = 0
-        while start < len(total):
-            before = total[start - 1] if start else 0
-            end = max(int(np.searchsorted(total, before + most_bytes, side="right")), start + 1)
-            yield batch["doc_id"][start:end], batch["text"][start:end]
-            start = end
-
-
 def _occurrences(words: Words, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Number of each known term that occurs, its document, and how often it does, by term and document."""
     at = np.minimum(np.searchsorted(known, words.hashes), len(known) - 1)
@@ -123,8 +113,8 @@ def _search_block(docs: DataFrame, queries: list, keep: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The last two counts are those of documents with a term, and of all terms.
         totals = np.zeros(len(known) + 2, np.int64)
-        for _, texts in _batches(batches):
-            found = _terms(texts)
+        for batch in bounded_batches(batches, _BATCH_BYTES):
+            found = _terms(batch["text"])
             totals[:-2] += np.bincount(_occurrences(found, known)[0], minlength=len(known))
             totals[-2:] += np.count_nonzero(np.diff(found.first)), len(found.hashes)
         full = np.flatnonzero(totals)
@@ -139,8 +129,8 @@ def _search_block(docs: DataFrame, queries: list, keep: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nothing = np.zeros(0, np.int64)
         best = [(nothing, nothing, np.zeros(0, bool))] * len(terms)  # scores, ids, whether the id is null
-        for ids, texts in _batches(batches):
-            found = _terms(texts)
+        for batch in bounded_batches(batches, _BATCH_BYTES):
+            ids, found = batch["doc_id"], _terms(batch["text"])
             which, where, often = _occurrences(found, known)
             if not len(which):
                 continue
@@ -155,7 +145,7 @@ def _search_block(docs: DataFrame, queries: list, keep: int) -> DataFrame:
                     continue
                 scores, names, no_name = best[q]
                 floor = int(scores[-1]) if len(scores) == keep else 1
-                hits = list(best_documents(lists, len(texts), keep, max(floor, 1)))
+                hits = list(best_documents(lists, len(ids), keep, max(floor, 1)))
                 if hits:
                     places = np.concatenate([d for d, _ in hits])
                     scores = np.concatenate([scores, *[s for _, s in hits]])

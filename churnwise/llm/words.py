@@ -7,6 +7,7 @@ passes. Sums run over blocks that fit the processor's cache.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -73,6 +74,31 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return out
 
 
+def rolling_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of each run of ``length`` bytes, by position of its first byte."""
+    out = np.empty(max(len(data) - length + 1, 0), np.uint64)
+    step = _BLOCK - length
+    for i in range(0, len(out), step):
+        block = data[i:i + _BLOCK]
+        sums = np.zeros(len(block) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[block] * _UP[:len(block)], out=sums[1:])
+        n = min(step, len(out) - i)
+        out[i:i + n] = mix((sums[length:length + n] - sums[:n]) * _DOWN[:n])
+    return out
+
+
+def bounded_batches(batches: Iterator[pa.RecordBatch], most_bytes: int, text_col: str = "text") -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds at most so many bytes of text, unless one text is longer."""
+    for batch in batches:
+        total = np.cumsum(pc.fill_null(pc.binary_length(batch[text_col]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < len(total):
+            before = total[start - 1] if start else 0
+            end = max(int(np.searchsorted(total, before + most_bytes, side="right")), start + 1)
+            yield batch.slice(start, end - start)
+            start = end
+
+
 @dataclass
 class Words:
     """Words of several texts: byte spans, hashes, and the first word of each text."""
