@@ -29,6 +29,7 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnwise.models.logistic import margin
 from churnwise.operators import sampling
 
 log = logging.getLogger(__name__)
@@ -42,7 +43,6 @@ VECTOR = "features"
 SEED = 1234
 MAX_TREE_DEPTH = 30  # the deepest tree Spark grows
 TREE_BINS = 256
-FOREST_BINS = 64
 # Deep trees: keep each row's node id cached between levels instead of
 # shipping the growing trees to every task at every level.
 TREE_MEMORY_MB = 1024
@@ -89,6 +89,22 @@ class BoostedFit:
         return out.select(KEY, LABEL, F.col("score").cast("double").alias("score"))
 
 
+@dataclass
+class LogisticFit:
+    """A logistic model scored by its predicted class, from its weights alone.
+
+    Spark's fitted model keeps the session in its training summary, and can't be sent to
+    tasks once that session has observed a query.
+    """
+
+    weights: list[float]
+    info: dict = field(default_factory=dict)
+
+    def score(self, df: DataFrame) -> DataFrame:
+        """``(customer_id, churned, score)`` for every row of ``df``."""
+        return df.select(KEY, LABEL, (margin(self.weights, FEATURES) > 0).cast("double").alias("score"))
+
+
 def _prediction(df: DataFrame) -> DataFrame:
     return df.withColumn("score", F.col("prediction"))
 
@@ -116,7 +132,7 @@ def fit_decision_tree(train: DataFrame, depth: int = 6, seed: int = SEED) -> Fit
 def fit_random_forest(train: DataFrame, trees: int = 15, depth: int = 4, seed: int = SEED) -> Fitted:
     est = RandomForestRegressor(featuresCol=VECTOR, labelCol="label", numTrees=trees,
                                 maxDepth=min(depth, MAX_TREE_DEPTH), featureSubsetStrategy="all",
-                                bootstrap=True, maxBins=FOREST_BINS, seed=seed,
+                                bootstrap=True, maxBins=TREE_BINS, seed=seed,
                                 cacheNodeIds=True, maxMemoryInMB=TREE_MEMORY_MB)
     model = est.fit(_ensure_assembled(train))
     warn_if_cut(depth, model.trees)
@@ -131,13 +147,11 @@ def fit_linear_regression(train: DataFrame, intercept: bool = True) -> Fitted:
 
 
 def fit_logistic_regression(train: DataFrame, c: float = 10.0, penalty: str = "l2",
-                            balanced: bool = True, max_iter: int = 100, tol: float = 1e-4,
-                            rows: int | None = None) -> Fitted:
+                            balanced: bool = True, max_iter: int = 100, tol: float = 1e-4) -> LogisticFit:
     """Logistic regression minimising C * sum(w * loss) + penalty(beta).
 
     Spark minimises mean(w * loss) + regParam * penalty, so regParam is
-    1 / (C * sum of weights); the L2 penalty carries the usual 1/2. ``rows`` saves
-    counting the training rows where their number is known.
+    1 / (C * sum of weights); the L2 penalty carries the usual 1/2.
     """
     df = _ensure_assembled(train)
     if balanced:
@@ -146,13 +160,14 @@ def fit_logistic_regression(train: DataFrame, c: float = 10.0, penalty: str = "l
         total = df.agg(F.sum("weight")).first()[0]
     else:
         df = df.withColumn("weight", F.lit(1.0))
-        total = df.count() if rows is None else rows
+        total = df.count()
     reg = 1.0 / (c * total) if total else 0.0
     est = LogisticRegression(featuresCol=VECTOR, labelCol="label", weightCol="weight",
                              regParam=reg, elasticNetParam=1.0 if penalty == "l1" else 0.0,
                              standardization=False, fitIntercept=True, maxIter=max_iter,
                              tol=tol, threshold=0.5)
-    return Fitted(est.fit(df), _prediction, {"c": c, "penalty": penalty, "balanced": balanced})
+    model = est.fit(df)
+    return LogisticFit([float(model.intercept), *map(float, model.coefficients)], {"c": c, "penalty": penalty, "balanced": balanced})
 
 
 def patience_stop(losses: Sequence[float], patience: int = 10) -> tuple[int, int]:

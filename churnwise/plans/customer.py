@@ -8,13 +8,18 @@ the charge gap. ``customer_view`` does both from a folder of Parquet tables.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.functions import derived, parsing
 from churnwise.operators.joins import hot_keys, outer_join_on_key
+from churnwise.session import new_run_folder
 from churnwise.sources.tables import KEY, SCHEMAS, Sources, read_sources
 
+log = logging.getLogger(__name__)
+
 RAW_COLUMNS = [KEY] + [f.name for n in SCHEMAS for f in SCHEMAS[n].fields if f.name != KEY]
 
 # Raw source names and the snake-case names of the customer table.
@@ -128,8 +133,12 @@ def customer_view(spark: SparkSession, folder: str) -> DataFrame:
     return build_customer_view(read_sources(spark, folder))
 
 
-def write_customer_view(spark: SparkSession, folder: str, out_path: str,
-                        mode: str = "overwrite") -> DataFrame:
-    """Build the customer table and write it as Parquet to ``out_path``."""
-    customer_view(spark, folder).write.mode(mode).parquet(out_path)
-    return spark.read.parquet(out_path)
+def write_customer_view(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Build the customer table, write it as Parquet to ``path``, and read it back.
+
+    The path must be new; by default it is a folder under the checkpoint folder, which the log names.
+    """
+    path = path or new_run_folder(spark, "customer_view")
+    customer_view(spark, folder).write.parquet(path)
+    log.info("customer table written to %s", path)
+    return spark.read.parquet(path)

@@ -16,6 +16,7 @@ import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -357,6 +358,31 @@ def calibration_by_decile(spark: SparkSession, folder: str) -> DataFrame:
     return calibration_from(score_customers(spark, folder).where(F.col("split") == "valid"))
 
 
+def calibrate(scores: DataFrame, path: str) -> DataFrame:
+    """Add ``probability``, the churn rate that training customers of such a score have, and keep the function at ``path``.
+
+    Isotonic regression on the 'train' rows: never falling, straight between
+    neighbouring training scores and level beyond them. Null without training rows.
+    """
+    # Equal scores share one value, so a row for each distinct score is enough.
+    train = (scores.where(F.col("split") == "train").groupBy("score")
+             .agg(F.avg(est.LABEL).alias("rate"), F.count(F.lit(1)).cast("double").alias("rows")))
+    if train.isEmpty():
+        return scores.withColumn("probability", F.lit(None).cast("double"))
+    model = IsotonicRegression(featuresCol="score", labelCol="rate", weightCol="rows", predictionCol="probability").fit(train)
+    model.save(path)
+    return model.transform(scores)
+
+
+def calibrated_scores(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Final-model scores beside churn probabilities that can be added up; the function is kept at ``path``
+    or in a new folder under the checkpoint folder, which the log names."""
+    path = path or new_run_folder(spark, "calibration")
+    out = calibrate(materialize(score_customers(spark, folder)), path)
+    log.info("calibration kept at %s", path)
+    return out.select(est.KEY, est.LABEL, "score", "split", "probability")
+
+
 # The model's variables and the features each one stands for.
 VARIABLES = {c: [c] for c in ("monthly_charges", "total_charges", "senior_citizen", "tenure_months", "charge_gap")} | {
     v: [name for name, source, _ in fe.INDICATORS if source == v] for v in ("type", "internet_service", "gender")}

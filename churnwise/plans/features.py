@@ -10,15 +10,18 @@ fold assignments on their own.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.operators import encoding, sampling
 from churnwise.plans.customer import customer_view
 from churnwise.session import materialize
 
+log = logging.getLogger(__name__)
+
 CONTINUOUS_FEATURES = ["monthly_charges", "total_charges", "tenure_months", "charge_gap"]
 # Drop-first indicators: (output column, source column, level).
 INDICATORS = [
@@ -65,13 +68,6 @@ def feature_table_from(cv: DataFrame) -> DataFrame:
     return with_indicators(cv).select(*FEATURE_TABLE_COLUMNS)
 
 
-def count_excluded(cv: DataFrame, observation: Observation) -> DataFrame:
-    """``cv`` unchanged; the first action on it fills ``observation`` with the rows
-    the feature table leaves out (``excluded``) and all rows (``rows``)."""
-    return cv.observe(observation, F.count(F.when(~_complete_condition(), 1)).alias("excluded"),
-                      F.count(F.lit(1)).alias("rows"))
-
-
 @dataclass
 class TrainingSets:
     """Scaled feature rows with a ``split`` column, the same rows unscaled, and the fitted scaler."""
@@ -134,10 +130,13 @@ SAMPLINGS = ["original", "upsampled", "downsampled"]
 # --------------------------------------------------------------------------------------
 # Entry points reading the raw sources from a folder.
 
-def feature_table(spark: SparkSession, folder: str, excluded: Observation | None = None) -> DataFrame:
-    """The feature table. Pass an ``Observation`` to learn from the same pass how many
-    customer rows it leaves out: ``excluded.get["excluded"]`` after the first action."""
-    return feature_table_from(count_excluded(customer_view(spark, folder), excluded or Observation("feature_table")))
+def feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The feature table. Logs how many customer rows it leaves out for want of a contract, personal data or a charge."""
+    rows = materialize(customer_view(spark, folder))
+    kept = complete_rows(rows)
+    every, complete = rows.count(), kept.count()
+    log.warning("feature table: %d of %d customer rows left out as incomplete", every - complete, every)
+    return feature_table_from(kept)
 
 
 def training_sets(spark: SparkSession, folder: str) -> DataFrame:

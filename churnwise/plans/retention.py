@@ -3,15 +3,17 @@
 ``retention_curve`` estimates how many customers stay for how long;
 ``customer_accounts`` brings all contracts of a customer into one row;
 ``churn_rate_backtest`` predicts each recent month's cancellations from the
-months before it and sets them beside what happened.
+months before it and sets them beside what happened; ``remaining_tenure`` uses
+all these months to tell how long each active customer will stay.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnwise.models import estimators as est
+from churnwise.models.logistic import fit_logistic_models, margin
 from churnwise.operators.joins import collapse_copies
 from churnwise.operators.metrics import roc_auc_value
 from churnwise.plans.customer import customer_view
@@ -101,6 +103,32 @@ def churn_rate_backtest_from(cv: DataFrame) -> DataFrame:
         out, "month string, customers bigint, churned bigint, expected double, auc double")
 
 
+def remaining_tenure_from(cv: DataFrame, months: int = 24) -> DataFrame:
+    """Months that each active customer is expected to stay within the next ``months``, and what they will pay.
+
+    The chance of cancelling within a month is logistic in the customer's features
+    and moves with tenure, the others staying as they are. It is 0 where nobody cancelled.
+    """
+    seen = materialize(exposures(cv))
+    weights = [0.0] * (len(BACKTEST_FEATURES) + 1)
+    cancelled = seen.agg(F.max("churned")).first()[0]
+    if cancelled:
+        weights = fit_logistic_models(seen, BACKTEST_FEATURES, "churned", [(1.0, None)])[0, 0].tolist()
+    active = with_indicators(cv).where("churned = 0").withColumn("tenure", F.col("tenure_months"))
+    per_month = weights[1 + BACKTEST_FEATURES.index("tenure")]
+    odds = active.withColumn("odds", margin(weights, BACKTEST_FEATURES))
+
+    def stay(left: Column, month: Column) -> Column:
+        # One minus the logistic function.
+        going = F.lit(1.0) / (F.lit(1.0) + F.exp(F.col("odds") + month * per_month)) if cancelled else F.lit(1.0)
+        share = left["share"] * going
+        return F.struct(share.alias("share"), (left["months"] + share).alias("months"))
+    start = F.struct(F.lit(1.0).alias("share"), F.lit(0.0).alias("months"))
+    expected = F.aggregate(F.sequence(F.lit(0), F.lit(months - 1)), start, stay)["months"]
+    return odds.select("customer_id", "tenure_months", "monthly_charges", expected.alias("expected_months")).withColumn(
+        "expected_revenue", F.col("monthly_charges") * F.col("expected_months"))
+
+
 def retention_curve(spark: SparkSession, folder: str) -> DataFrame:
     return retention_curve_from(customer_view(spark, folder))
 
@@ -111,3 +139,7 @@ def customer_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def churn_rate_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return churn_rate_backtest_from(customer_view(spark, folder))
+
+
+def remaining_tenure(spark: SparkSession, folder: str) -> DataFrame:
+    return remaining_tenure_from(customer_view(spark, folder))
