@@ -76,3 +76,23 @@ def test_backtest_months_use_earlier_months_only(spark, small):
     rows = {r["month"]: r for r in churn_rate_backtest(spark, small).collect()}
     assert set(rows) == {"2019-11", "2019-12", "2020-01"}
     assert all(0 <= r["churned"] <= r["customers"] for r in rows.values())
+
+
+def test_comparison_fills_every_cell_and_reports_the_searches(spark, small, monkeypatch):
+    """All families and samplings end to end, with small grids; the searches' own rows mark one best candidate each."""
+    from churnwise.models import tuning
+    monkeypatch.setattr(tuning, "FOREST_GRID", {"original": [(2, 2), (3, 4)], "resampled": [(2, 2), (3, 4)]})
+    p = ex.prepare(spark, small)
+    monkeypatch.setattr(ex, "KNN_K", 20)
+    rows = ex.model_comparison_from(p, new_run_folder(spark, "comparison")).collect()
+    assert {(r["model"], r["sampling"]) for r in rows} == {(m, s) for m in ex.MODELS for s in fe.SAMPLINGS}
+    assert len(rows) == 24 and all(0.6 < r["auc"] < 1 for r in rows)
+    linear = ex.grid_search_linear_from(p).collect()
+    assert {r["intercept"] for r in linear} == {True, False}
+    assert [r["best"] for r in linear] == [r["mse"] == min(x["mse"] for x in linear) for r in linear]
+    curves = ex.early_stopping_from(p).orderBy("round").collect()
+    for model in ("boosted_regressor", "boosted_classifier"):
+        curve = [r for r in curves if r["model"] == model]
+        best = min(range(len(curve)), key=lambda i: curve[i]["loss"])
+        assert [r["round"] for r in curve if r["best"]] == [best + 1]
+        assert len(curve) == 100 or len(curve) == best + 11
