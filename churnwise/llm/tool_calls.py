@@ -16,40 +16,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnwise.llm.json_schema import canonical, fault, refuse_unknown
 from churnwise.session import materialize
 
-_TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "object": dict, "array": list, "null": type(None)}
-
-
-def fault(value: object, schema: Mapping, at: str = "arguments") -> str | None:
-    """The first way in which a value breaks a JSON schema (type, enum, minimum, maximum, required, properties, items).
-
-    A reference to another call's result fits any schema, since its value is not known yet.
-    """
-    if isinstance(value, dict) and value.keys() == {"$result"}:
-        return None
-    kind = schema.get("type")
-    if kind and (not isinstance(value, _TYPES[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return f"{at}: not of type {kind}"
-    if "enum" in schema and value not in schema["enum"]:
-        return f"{at}: not an allowed value"
-    if isinstance(value, (int, float)) and not schema.get("minimum", value) <= value <= schema.get("maximum", value):
-        return f"{at}: out of range"
-    if isinstance(value, dict):
-        known = schema.get("properties", {})
-        for name in schema.get("required", ()):
-            if name not in value:
-                return f"{at}.{name}: missing"
-        for name in sorted(value):
-            if name not in known and schema.get("additionalProperties", True) is False:
-                return f"{at}.{name}: not known"
-            if found := fault(value[name], known.get(name, {}), f"{at}.{name}"):
-                return found
-    if isinstance(value, list):
-        return next((x for i, v in enumerate(value) if (x := fault(v, schema.get("items", {}), f"{at}[{i}]"))), None)
-    return None
-
-
 def used_results(value: object) -> Iterator[str]:
     """Identifiers of the calls whose results a value refers to."""
     if isinstance(value, dict) and value.keys() == {"$result"}:
@@ -59,11 +28,6 @@ def used_results(value: object) -> Iterator[str]:
             yield from used_results(part)
 
 
-def canonical(value: object) -> str:
-    """JSON with sorted names and no spare white space."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
-
-
 def _parse(text: str | None) -> object:
     try:
         return json.loads(text or "{}")
@@ -95,24 +59,32 @@ def _order(calls: DataFrame) -> DataFrame:
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
-    """One row for each call identifier of each conversation.
+    """One row for each different call of each conversation, and for each result without a call.
 
     ``calls`` has ``conv_id, turn, call_id, name, arguments`` (JSON text),
     ``results`` has ``conv_id, turn, call_id, content``; other columns are not
-    read. ``schemas`` holds the JSON schema of each tool's arguments.
+    read. ``schemas`` holds the JSON schema of each tool's arguments; a keyword
+    that can't be checked raises ``ValueError``.
 
     Returns ``conv_id``, ``call_id``, ``turn``, ``step`` (calls with a smaller step
     come first), ``status``, ``detail`` and ``record`` (canonical JSON). Status is
     ``ok``, ``invalid`` (``detail`` says what breaks the schema), ``unanswered``,
-    ``orphan`` (a result without a call) or ``unordered`` (uses an unknown call,
-    or itself in a circle; its step is null). Of several calls or results with one
-    identifier the earliest counts and ``repeats`` says how many there were, so a
+    ``orphan`` (a result without a call), ``unordered`` (uses an unknown call,
+    or itself in a circle; its step is null) or ``conflicting`` (an earlier, different
+    call has the same identifier, and with it step and result). Equal calls are one row
+    and ``repeats`` says how many there were; of several results the earliest counts, so a
     conversation that was stored many times is never multiplied. Rows without
     conversation or identifier are left out, as nothing can be linked to them.
+    Empty tables give no rows.
     """
     key = ["conv_id", "call_id"]
     named = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
-    calls = calls.where(named).groupBy(*key).agg(F.min(F.struct("turn", "name", "arguments")).alias("call"), F.count("*").alias("repeats"))
+    for name, schema in schemas.items():
+        refuse_unknown(schema, name)
+    calls = calls.where(named).groupBy(*key, "name", "arguments").agg(F.min("turn").alias("turn"), F.count("*").alias("repeats"))
+    calls = calls.select(*key, F.struct("turn", "name", "arguments").alias("call"), "repeats")
+    first = calls.groupBy(*key).agg(F.min("call").alias("first"))
+    calls = calls.join(first, key).withColumn("leads", F.col("call").eqNullSafe(F.col("first")))
     results = results.where(named).groupBy(*key).agg(F.min(F.struct("turn", "content")).alias("result"))
 
     @F.pandas_udf("uses array<string>, canonical string, fault string")
@@ -128,11 +100,12 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str,
                 rows.append((sorted(set(used_results(value))), canonical(value), fault(value, schemas[name])))
         return pd.DataFrame(rows, columns=["uses", "canonical", "fault"])
 
-    parsed = materialize(calls.select(*key, "call.turn", "call.name", "repeats", read("call.name", "call.arguments").alias("a"))
-                         .select(*key, "turn", "name", "repeats", "a.*"))
-    steps = _order(parsed)
-    linked = parsed.join(steps, key, "left").join(results, key, "full_outer")
-    status = (F.when(F.col("repeats").isNull(), "orphan").when(F.col("fault").isNotNull(), "invalid")
+    parsed = materialize(calls.select(*key, "call.turn", "call.name", "repeats", "leads", read("call.name", "call.arguments").alias("a"))
+                         .select(*key, "turn", "name", "repeats", "leads", "a.*"))
+    leading = parsed.where("leads")
+    linked = leading.join(_order(leading), key, "left").join(results, key, "full_outer").unionByName(
+        parsed.where("NOT leads"), allowMissingColumns=True)
+    status = (F.when(F.col("repeats").isNull(), "orphan").when(~F.col("leads"), "conflicting").when(F.col("fault").isNotNull(), "invalid")
               .when(F.col("step").isNull(), "unordered").when(F.col("result").isNull(), "unanswered").otherwise("ok"))
 
     @F.pandas_udf("string")

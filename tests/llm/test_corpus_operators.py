@@ -174,12 +174,14 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     # Made-up calls: b uses a, c and d use each other, e breaks its schema, f has no answer, g is an answer alone.
     use = lambda x: json.dumps({"q": {"$result": x}})
     calls = [("v", 3, "b", "t", use("a")), ("v", 1, "a", "t", '{ "q": "x" }'), ("v", 1, "a", "t", '{ "q": "x" }'), ("v", 4, "c", "t", use("d")),
-             ("v", 5, "d", "t", use("c")), ("v", 6, "e", "t", '{"q": 3}'), ("v", 7, "f", "t", '{"q": "y"}'), (None, 8, "h", "t", "{}")]
+             ("v", 5, "d", "t", use("c")), ("v", 6, "e", "t", '{"q": 3}'), ("v", 7, "f", "t", '{"q": "y"}'), ("v", 9, "a", "t", '{"q": "z"}'), (None, 8, "h", "t", "{}")]
     results = [("v", 2, x, f"result {x}") for x in "abcdeg"]
-    got = {r["call_id"]: r for r in link_tool_calls(
+    rows = link_tool_calls(
         spark.createDataFrame(calls, "conv_id string, turn int, call_id string, name string, arguments string"),
         spark.createDataFrame(results, "conv_id string, turn int, call_id string, content string"),
-        {"t": {"type": "object", "required": ["q"], "properties": {"q": {"type": "string"}}}}).collect()}
+        {"t": {"type": "object", "required": ["q"], "properties": {"q": {"type": "string"}}}}).collect()
+    got = {r["call_id"]: r for r in rows if r["status"] != "conflicting"}
+    assert [(r["call_id"], r["turn"], r["step"]) for r in rows if r["status"] == "conflicting"] == [("a", 9, None)]
     assert {k: (r["status"], r["step"]) for k, r in got.items()} == {
         "a": ("ok", 0), "b": ("ok", 1), "c": ("unordered", None), "d": ("unordered", None), "e": ("invalid", 0),
         "f": ("unanswered", 0), "g": ("orphan", None)}
