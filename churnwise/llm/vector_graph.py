@@ -12,7 +12,6 @@ neighbours in range. Each pair found is verified in double precision.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +36,7 @@ def robust_prune(vectors: np.ndarray, degree: int, alpha: float, candidates: int
     out = np.full((n, degree), -1, np.int32)
     if width <= 0:
         return out
+    vectors = vectors.astype(np.float32)
     for at in range(0, n, 256):
         near = vectors[at:at + 256] @ vectors.T
         rows = np.arange(len(near))
@@ -63,46 +63,58 @@ def range_search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, le
     A greedy search with a beam starts at the medoid; the query's own place in the
     graph is a second start. From every vector in range the search then goes on to all its neighbours.
     """
-    medoid = int(np.argmax(vectors @ vectors.mean(axis=0)))
-    seen = np.zeros((len(queries), len(vectors) + 1), bool)
+    small, width = vectors.astype(np.float32), len(vectors) + 1
+    medoid, every = int(np.argmax(small @ small.mean(axis=0))), np.arange(len(queries))
+    seen = np.zeros((len(queries), width), bool)
     seen[:, -1] = True  # where a list has no further neighbour (-1)
     found_q, found_v = [], []
 
-    def visit(q: np.ndarray, columns: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Cosines of the pairs of ``q`` and each column not met before; those in range are noted."""
+    def note(q: np.ndarray, v: np.ndarray, cosine: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Keep the pairs in range. Single precision decides only where the limit is far."""
+        near = cosine >= least - 1e-5
+        q, v = q[near], v[near]
+        exact = np.concatenate([np.einsum("pd,pd->p", vectors[queries[q[a:a + 65536]]], vectors[v[a:a + 65536]])
+                                for a in range(0, len(q), 65536)] or [np.zeros(0)])
+        q, v = q[exact >= least], v[exact >= least]
+        found_q.append(q)
+        found_v.append(v)
+        return q, v
+
+    # The beam of each query: vectors, their cosines, and whether the search has yet to go on from them.
+    beam_v, beam_c = np.full((len(queries), beam), -1), np.full((len(queries), beam), -np.inf, np.float32)
+    for place, start in enumerate((np.full(len(queries), medoid), queries)):
+        fresh = ~seen[every, start]
+        seen[every, start] = True
+        beam_v[fresh, place] = start[fresh]
+        beam_c[fresh, place] = np.einsum("qd,qd->q", small[queries[fresh]], small[start[fresh]])
+        note(every[fresh], start[fresh], beam_c[fresh, place])
+    waiting = beam_v >= 0
+    while waiting.any():
+        best = np.where(waiting, beam_c, -np.inf).argmax(axis=1)
+        q = np.flatnonzero(waiting[every, best])
+        waiting[q, best[q]] = False
+        others = graph[beam_v[q, best[q]]]
+        fresh = ~seen[q[:, None], others]
+        seen[q[:, None], others] = True
+        cosine = np.where(fresh, np.matmul(small[others], small[queries[q]][:, :, None])[:, :, 0], -np.inf)
+        at = np.nonzero(fresh)
+        note(q[at[0]], others[at], cosine[at])
+        all_c = np.concatenate([beam_c[q], cosine], axis=1)
+        top = np.argpartition(-all_c, beam - 1, axis=1)[:, :beam]
+        beam_c[q] = np.take_along_axis(all_c, top, 1)
+        beam_v[q] = np.take_along_axis(np.concatenate([beam_v[q], others], axis=1), top, 1)
+        waiting[q] = np.take_along_axis(np.concatenate([waiting[q], fresh], axis=1), top, 1)
+    front_q, front_v = np.concatenate(found_q), np.concatenate(found_v)
+    while len(front_q):
         new = np.zeros_like(seen)
-        for v in columns:
-            new[q, v] = True
+        for column in graph.T:
+            new[front_q, column[front_v]] = True
         new &= ~seen
-        np.logical_or(seen, new, out=seen)
+        seen |= new
         q, v = np.nonzero(new)
-        cosine = np.concatenate([np.einsum("pd,pd->p", vectors[queries[q[a:a + 65536]]], vectors[v[a:a + 65536]])
-                                 for a in range(0, len(q), 65536)] or [np.zeros(0)])
-        close = cosine >= least
-        found_q.append(q[close])
-        found_v.append(v[close])
-        return q, v, cosine
-
-    q, v, cosine = visit(np.arange(len(queries)), [np.full(len(queries), medoid), queries])
-    pool_q, pool_v, pool_c, pool_open = q, v, cosine, np.ones(len(q), bool)
-    while pool_open.any():
-        # Each query goes on from the best vector of its beam that it has not left yet.
-        order = np.lexsort((-pool_c, ~pool_open, pool_q))
-        first = order[np.unique(pool_q[order], return_index=True)[1]]
-        first = first[pool_open[first]]
-        pool_open[first] = False
-        q, v, cosine = visit(pool_q[first], graph[pool_v[first]].T)
-        pool_q, pool_v = np.append(pool_q, q), np.append(pool_v, v)
-        pool_c, pool_open = np.append(pool_c, cosine), np.append(pool_open, np.ones(len(q), bool))
-        order = np.lexsort((-pool_c, pool_q))
-        starts = np.unique(pool_q[order], return_index=True)[1]
-        place = np.arange(len(order)) - np.repeat(starts, np.diff(np.append(starts, len(order))))
-        kept = order[place < beam]
-        pool_q, pool_v, pool_c, pool_open = pool_q[kept], pool_v[kept], pool_c[kept], pool_open[kept]
-    front_q, front_v = np.concatenate(found_q), np.concatenate(found_v)
-    while len(front_q):
-        q, v, cosine = visit(front_q, (column[front_v] for column in graph.T))
-        front_q, front_v = q[cosine >= least], v[cosine >= least]
+        cosine = np.concatenate([np.einsum("pd,pd->p", small[queries[q[a:a + 65536]]], small[v[a:a + 65536]])
+                                 for a in range(0, len(q), 65536)] or [np.zeros(0, np.float32)])
+        front_q, front_v = note(q, v, cosine)
     q, v = np.concatenate(found_q), np.concatenate(found_v)
     other = queries[q] != v
     return q[other], v[other]
