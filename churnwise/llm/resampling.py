@@ -1,11 +1,10 @@
 """Select documents that resemble a target set, by importance resampling.
 
 Two generative models are counted over hashed n-grams: one of the target texts,
-one of the whole corpus. The ratio of the probabilities they give a passage is its
-importance weight, and a document has the weight of its worst passage, compared with
-the worst passage to expect in a target text of that length. Adding seeded Gumbel noise
-to the logarithm and taking the largest k draws k documents without replacement in
-proportion to their weights.
+one of the whole corpus. The ratio of the probabilities that they give a text is its
+importance weight. Every text is weighed as if it had the same number of n-grams, so
+long and short ones are drawn alike. Adding seeded Gumbel noise to the logarithm and
+taking the largest k draws k documents without replacement in proportion to their weights.
 """
 
 from __future__ import annotations
@@ -25,25 +24,13 @@ from churnwise.session import materialize
 _BETWEEN_MARKS = ~NOT_ALPHANUMERIC | WHITESPACE
 
 
-#: Words, or marks, that are weighed together.
-PASSAGE = 32
-
-
-def features(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Buckets of all words, word pairs and marks, the passage that each is in, and the first passage of each text."""
+def features(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of all words, word pairs and marks, and the text that each is in."""
     words, marks = hash_words(texts, NOT_ALPHANUMERIC), hash_words(texts, _BETWEEN_MARKS)
-    sizes = np.maximum(np.diff(words.first), np.diff(marks.first))
-    passages = np.maximum(-(-sizes // PASSAGE), 1)
-    first = np.cumsum(passages) - passages
-
-    def place(starts: np.ndarray) -> np.ndarray:
-        owner = np.repeat(np.arange(len(texts)), np.diff(starts))
-        return first[owner] + (np.arange(len(owner)) - starts[owner]) // PASSAGE
-
-    inside, of_word = within_texts(words.first, 2), place(words.first)
+    of_word, of_mark = (np.repeat(np.arange(len(texts)), np.diff(x.first)) for x in (words, marks))
+    inside = within_texts(words.first, 2)
     hashes = np.concatenate([words.hashes, gram_hashes(words.hashes, 2)[inside], marks.hashes])
-    where = np.concatenate([of_word, of_word[:len(inside)][inside], place(marks.first)])
-    return (hashes % np.uint64(buckets)).astype(np.int64), where, first
+    return (hashes % np.uint64(buckets)).astype(np.int64), np.concatenate([of_word, of_word[:len(inside)][inside], of_mark])
 
 
 def count_features(docs: DataFrame, buckets: int) -> np.ndarray:
@@ -72,38 +59,20 @@ def log_ratios(target: np.ndarray, raw: np.ndarray, prior: float = 1.0) -> np.nd
     return np.log((target + prior) / (expected + prior))
 
 
-def worst_passages(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
-    """``doc_id``, the logarithm of the importance weight of each text's ``worst`` passage, and its number of ``passages``.
-
-    So one bad passage counts as much in a long text as in a short one. Texts without words or marks have no passages.
-    """
+def mean_ratios(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
+    """``doc_id`` and the mean logarithm of the ratio over all n-grams of the text; null if it has none."""
     shared = docs.sparkSession.sparkContext.broadcast(ratios)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
-                found, where, first = features(part.column(1), len(shared.value))
-                weights = np.bincount(where, shared.value[found], minlength=int(where.max(initial=first[-1])) + 1)
-                worst = np.minimum.reduceat(weights.astype(float), first)
-                passages = np.diff(np.append(first, len(weights)))
-                passages[np.bincount(where, minlength=len(weights))[first] == 0] = 0
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(worst), pa.array(passages)], ["doc_id", "worst", "passages"])
+                found, owner = features(part.column(1), len(shared.value))
+                total, n = np.bincount(owner, shared.value[found], len(part)), np.bincount(owner, minlength=len(part))
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(total / np.maximum(n, 1), mask=n == 0)], ["doc_id", "mean"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, worst double, passages bigint")
-
-
-def expected_worst(texts: DataFrame) -> Column:
-    """Worst passage to expect for a number of ``passages``: a line over its logarithm, fitted to the table's texts.
-
-    The more passages a text has, the lower its worst one is by chance alone.
-    """
-    size = F.log2("passages")
-    fit = texts.where("passages > 0").agg(F.avg("worst").alias("worst"), F.avg(size).alias("size"),
-                                          F.covar_pop("worst", size).alias("both"), F.var_pop(size).alias("spread")).first()
-    slope = min(fit["both"] / fit["spread"], 0.0) if fit["spread"] else 0.0
-    return F.lit((fit["worst"] or 0.0) - slope * (fit["size"] or 0.0)) + F.lit(slope) * size
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, mean double")
 
 
 def gumbel(key: Column, seed: int) -> Column:
@@ -113,23 +82,21 @@ def gumbel(key: Column, seed: int) -> Column:
 
 
 def resample(docs: DataFrame, target: DataFrame, share: float, id_col: str = "doc_id", text_col: str = "text",
-             buckets: int = 1 << 18, seed: int = 11) -> DataFrame:
+             buckets: int = 1 << 18, grams: int = 100, seed: int = 11) -> DataFrame:
     """Draw ``share`` of the rows, favouring those that resemble the ``target`` texts.
 
     Returns ``doc_id``, ``log_weight`` and ``rank`` (1 is drawn first) of the
-    rows drawn. Models hold ``buckets`` numbers, whatever the corpus size. A
-    quarter of the target texts is kept out of the model and tells what to expect
-    of texts of each length. Null and empty texts have weight zero and are drawn
-    last; repeated rows get equal noise and are ranked next to each other; an
-    empty table gives an empty result.
+    rows drawn. Models hold ``buckets`` numbers, whatever the corpus size. The
+    weight is the ratio of the models for ``grams`` n-grams like the text's own;
+    more of them leave less to chance. Null and empty texts have weight zero and
+    are drawn last; repeated rows get equal noise and are ranked next to each
+    other; an empty table gives an empty result.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    target = target.select(F.lit(0).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    kept_out = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
-    ratios = log_ratios(count_features(target.where(~kept_out), buckets), count_features(docs, buckets))
-    expected = expected_worst(worst_passages(target.where(kept_out), ratios))
-    weighed = worst_passages(docs, ratios).select(
-        "doc_id", F.when(F.col("passages") > 0, F.col("worst") - expected).otherwise(F.lit(float("-inf"))).alias("log_weight"))
+    target = target.select(F.col(text_col).cast("string").alias("text"))
+    ratios = log_ratios(count_features(target, buckets), count_features(docs, buckets))
+    weighed = mean_ratios(docs, ratios).select(
+        "doc_id", F.coalesce(F.col("mean") * grams, F.lit(float("-inf"))).alias("log_weight"))
     keyed = materialize(weighed.withColumn("key", -F.col("log_weight") - gumbel(F.col("doc_id"), seed)))
     most = round(share * keyed.count())
     return ordered_positions(keyed, ["key", "doc_id"], "rank").where(F.col("rank") <= most).select("doc_id", "log_weight", "rank")

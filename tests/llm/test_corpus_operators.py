@@ -3,7 +3,9 @@
 import json
 import os
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -159,6 +161,22 @@ def test_resampling_leaves_out_what_the_target_lacks(spark):
     assert len(drawn) == round(0.7 * 362) and not any(1000 <= i < 1060 for i in drawn)
 
 
+def test_resampling_weighs_by_the_ratio_of_both_models(spark):
+    texts = {1: "a b a c.", 2: "a b, b", 3: "c c d", 4: None, 5: "", 6: "a b a c."}
+    def grams(text):
+        words = re.findall(r"\w+", text or "")
+        return words + list(zip(words, words[1:])) + re.findall(r"[^\w\s]+", text or "")
+    raw, target = Counter(g for t in texts.values() for g in grams(t)), Counter(g for i in (1, 2) for g in grams(texts[i]))
+    rate = sum(target.values()) / sum(raw.values())
+    expected = {i: np.mean([np.log((target[g] + 1) / (raw[g] * rate + 1)) for g in grams(t)]) * 100 if grams(t) else -np.inf
+                for i, t in texts.items()}
+    docs = spark.createDataFrame([(i, t, 0.0, "x") for i, t in texts.items()], "doc_id long, text string, mean double, rank string")
+    got = resample(docs, docs.where("doc_id < 3"), 1.0).collect()
+    assert {r["doc_id"]: r["log_weight"] for r in got} == pytest.approx(expected)
+    assert sorted(r["rank"] for r in got) == [1, 2, 3, 4, 5, 6] and {r["doc_id"] for r in got if r["rank"] > 4} == {4, 5}
+    assert resample(docs.limit(0), docs, 0.5).count() == 0
+
+
 def test_resampling_draws_long_and_short_texts_alike(spark):
     rng = np.random.default_rng(6)
     text = lambda words, first: " ".join(f"w{first + int(w)}" for w in np.minimum(rng.zipf(1.3, words), 5000))
