@@ -9,7 +9,6 @@ An item is contaminated when tiles cover enough of its words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -67,47 +66,67 @@ def tile(item: np.ndarray, text: np.ndarray, shortest: int) -> list[tuple[int, i
         length = max(shortest, length // 2)
 
 
+@dataclass
+class Seeds:
+    """Runs of ``length`` words in ascending order of hash, the items that hold them, and how often."""
+
+    length: int
+    hashes: np.ndarray
+    owners: np.ndarray
+    times: np.ndarray
+
+
 @dataclass
 class BenchmarkIndex:
-    """Word hashes of benchmark items and their seeds in ascending order."""
+    """Word hashes of benchmark items and their seeds; an item shorter than a seed is a seed of its own length."""
 
     words: list[np.ndarray]
-    seeds: np.ndarray
-    owners: np.ndarray
-    seed: int
+    seeds: list[Seeds]
 
     @classmethod
     def build(cls, texts: list[str | None], seed: int) -> BenchmarkIndex:
         w = _words(pa.array(texts, pa.large_string()))
-        grams, inside = gram_hashes(w.hashes, seed), within_texts(w.first, seed)
-        owner = np.repeat(np.arange(len(texts)), np.diff(w.first))[:len(grams)]
-        pairs = np.unique(np.stack([grams[inside], owner[inside].astype(np.uint64)], axis=1), axis=0)
-        return cls([w.hashes[a:b] for a, b in zip(w.first[:-1], w.first[1:])], pairs[:, 0], pairs[:, 1].astype(np.int64), seed)
-
-    def search(self, texts: pa.Array, coverage: float) -> Iterator[list[tuple[int, float, int]]]:
+        lengths = np.minimum(np.diff(w.first), seed)
+        of_word, seeds = np.repeat(np.arange(len(texts)), np.diff(w.first)), []
+        for length in np.unique(lengths[lengths > 0]).tolist():
+            grams = gram_hashes(w.hashes, length)
+            owner = of_word[:len(grams)]
+            chosen = within_texts(w.first, length) & (lengths[owner] == length)
+            pairs, times = np.unique(np.stack([grams[chosen], owner[chosen].astype(np.uint64)], axis=1), axis=0, return_counts=True)
+            seeds.append(Seeds(length, pairs[:, 0], pairs[:, 1].astype(np.int64), times))
+        return cls([w.hashes[a:b] for a, b in zip(w.first[:-1], w.first[1:])], seeds)
+
+    def search(self, texts: pa.Array, coverage: float) -> list[list[tuple[int, float, int]]]:
         """For each text the items it covers: (item, share of the item's words in tiles, number of tiles)."""
-        w = _words(texts)
-        grams, inside = gram_hashes(w.hashes, self.seed), within_texts(w.first, self.seed)
-        low, high = np.searchsorted(self.seeds, grams), np.searchsorted(self.seeds, grams, side="right")
-        hits = np.flatnonzero((high > low) & inside)
-        bounds = np.searchsorted(hits, w.first)
-        for k in range(len(texts)):
-            at, found = hits[bounds[k]:bounds[k + 1]], []
-            if len(at):
-                own = np.repeat(at, high[at] - low[at])
-                items = np.concatenate([self.owners[low[i]:high[i]] for i in at])
-                for item in np.unique(items):
-                    tiles = tile(self.words[item], self._shared(w.hashes, own[items == item]), self.seed)
+        w, found = _words(texts), [[] for _ in range(len(texts))]
+        for seeds in self.seeds:
+            grams, inside = gram_hashes(w.hashes, seeds.length), within_texts(w.first, seeds.length)
+            low, high = np.searchsorted(seeds.hashes, grams), np.searchsorted(seeds.hashes, grams, side="right")
+            hits = np.flatnonzero((high > low) & inside)
+            bounds = np.searchsorted(hits, w.first)
+            for k in np.flatnonzero(np.diff(bounds)):
+                at = hits[bounds[k]:bounds[k + 1]]
+                own, rows = np.repeat(at, high[at] - low[at]), np.concatenate([np.arange(low[i], high[i]) for i in at])
+                for item in self._within_reach(seeds, np.unique(rows), coverage):
+                    text = _shared(w.hashes, own[seeds.owners[rows] == item], seeds.length)
+                    tiles = tile(self.words[item], text, seeds.length)
                     share = sum(t[2] for t in tiles) / len(self.words[item])
                     if share >= coverage:
-                        found.append((int(item), share, len(tiles)))
-            yield found
+                        found[k].append((int(item), share, len(tiles)))
+        return found
+
+    def _within_reach(self, seeds: Seeds, rows: np.ndarray, coverage: float) -> list[int]:
+        """Items that could be covered: tiles hold no word outside the seeds found, so a common phrase alone is not enough."""
+        items, of_row = np.unique(seeds.owners[rows], return_inverse=True)
+        most = np.bincount(of_row, seeds.times[rows]) * seeds.length
+        return [i for i, n in zip(items.tolist(), most) if n >= coverage * len(self.words[i])]
+
 
-    def _shared(self, words: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-        """The words that seeds cover; a gap becomes one word that matches nothing."""
-        covered = np.unique((seeds[:, None] + np.arange(self.seed)).ravel())
-        gaps = np.flatnonzero(np.diff(covered) > 1) + 1
-        return np.insert(words[covered], gaps, np.uint64(0))
+def _shared(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """The words that seeds cover; a gap becomes one word that matches nothing."""
+    covered = np.unique((starts[:, None] + np.arange(length)).ravel())
+    gaps = np.flatnonzero(np.diff(covered) > 1) + 1
+    return np.insert(words[covered], gaps, np.uint64(0))
 
 
 def _searcher(shared: Broadcast, kind: str, coverage: float):
@@ -130,9 +149,9 @@ def benchmark_overlaps(text: Column, benchmark: DataFrame, item_col: str = "item
     """Benchmark items that each text covers: an array of ``item_id``, ``coverage`` and ``tiles``.
 
     Words are compared in lower case without punctuation. Null and empty texts
-    cover nothing; items with fewer than ``seed`` words are never reported;
-    repeated items are reported each. The benchmark is held by every task in
-    blocks of about ``block_bytes``, each met by all texts, so its size is not limited.
+    cover nothing; items with fewer than ``seed`` words are found where they stand
+    whole, items without words never; repeated items are reported each. All texts
+    meet the benchmark in blocks of about ``block_bytes``; a task holds all blocks.
     """
     items = benchmark.select(F.col(item_col).alias("item_id"), F.col(text_col).cast("string").alias("text"))
     kind = items.schema["item_id"].dataType.simpleString()

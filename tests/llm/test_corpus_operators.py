@@ -8,13 +8,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from churnwise.llm.benchmark_overlap import benchmark_overlaps, tile
+from churnwise.llm.benchmark_overlap import BenchmarkIndex, benchmark_overlaps, tile
 from churnwise.llm.components import components
 from churnwise.llm.language import fit_samples, identify_language
 from churnwise.llm.mixing import mix_sources, route, weighted_targets
@@ -125,6 +126,28 @@ def test_tiles_find_reordered_passages(spark):
         assert found == {1: [(1, 1.0)], 2: [], 3: [], 4: []}
 
 
+def test_items_shorter_than_a_seed_are_found_whole():
+    index = BenchmarkIndex.build(["Four words, no more", "one", None, "...", _prose(8, 20)], 5)
+    texts = pa.array(["here: four WORDS no more.", "four words no", "one or one", None, "", "no more four words one"])
+    assert index.search(texts, 0.5) == [[(0, 1.0, 1)], [], [(1, 1.0, 1)], [], [], [(1, 1.0, 1)]]
+
+
+def test_coverage_matches_tiling_of_every_pair():
+    rng = random.Random(4)
+    items = [" ".join(rng.choice("abc") for _ in range(rng.randint(3, 30))) for _ in range(40)]
+    texts = [" ".join(rng.choice(items)[rng.randint(0, 9) * 2:] + rng.choice([" x ", " "]) for _ in range(3)) for _ in range(40)]
+    expected = []
+    for text in texts:
+        found = []
+        for i, item in enumerate(items):
+            words, other = (np.array([ord(x) for x in t.split()], np.uint64) for t in (item, text))
+            share = sum(t[2] for t in tile(words, other, min(5, len(words)))) / len(words)
+            found += [(i, round(share, 6))] if share >= 0.5 else []
+        expected.append(found)
+    got = BenchmarkIndex.build(items, 5).search(pa.array(texts), 0.5)
+    assert [sorted((i, round(share, 6)) for i, share, _ in x) for x in got] == expected
+
+
 def test_language_on_held_out_texts(spark):
     alphabets = {"aa": "the and of with ing tion", "bb": "der die und ung keit sch"}
     def text(language, seed):
