@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("contract", "internet", "personal", "phone")
+TABLES = ("contract", "internet", "personal", "phone", "events")
 
 
 def data_dir(scale: str) -> str:
