@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from churnwise.llm.benchmark_overlap import BenchmarkIndex, benchmark_overlaps, tile
 from churnwise.llm.components import components
-from churnwise.llm.language import fit_samples, identify_language
+from churnwise.llm.language import CompressionClassifier, fit_samples, identify_language
 from churnwise.llm.mixing import mix_sources, route, weighted_targets
 from churnwise.llm.repeated_text import remove_repeated_text
 from churnwise.llm.resampling import resample
@@ -122,7 +122,7 @@ def test_tiles_find_reordered_passages(spark):
                                   "doc_id long, text string")
     for size in (1 << 20, 50):  # the benchmark in one block and in several
         found = {r[0]: [(x["item_id"], round(x["coverage"], 2)) for x in r[1]]
-                 for r in texts.select("doc_id", benchmark_overlaps(texts["text"], benchmark, block_bytes=size)).collect()}
+                 for r in benchmark_overlaps(texts.withColumn("found", F.lit(1)), benchmark, block_bytes=size).select("doc.doc_id", "found").collect()}
         assert found == {1: [(1, 1.0)], 2: [], 3: [], 4: []}
 
 
@@ -160,6 +160,17 @@ def test_language_on_held_out_texts(spark):
     assert all(r["lang"] == r["lang_pred"] and r["accepted"] == (r["lang"] != "und") and 0 <= r["score"] <= 1 for r in got)
 
 
+def test_short_texts_are_told_apart_by_what_they_add_to_a_sample():
+    # Made-up samples: on texts of a few letters, whole compressed bytes tie.
+    rng = random.Random(2)
+    parts = {"aa": "the and of with ing tion hat".split(), "bb": "der die und ung keit sch ich".split()}
+    samples = {l: " ".join("".join(rng.choices(p, k=rng.randint(1, 2))) for _ in range(4000)) for l, p in parts.items()}
+    classifier = CompressionClassifier(samples, 0.002)
+    short = [(l, "".join(rng.choices(p, k=4)) + ".") for l, p in parts.items() for _ in range(50)]
+    found = [(l, classifier.predict(t)) for l, t in short]
+    assert sum(p[2] and p[0] == l for l, p in found) >= 95  # by plain sizes none of them
+
+
 def test_flow_serves_overlapping_sources():
     # Source 0 can only be served by the shared pattern if source 1 gives it up.
     flow = route({(0, 1): 10, (1,): 10}, [10, 10], 2)
