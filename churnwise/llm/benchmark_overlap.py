@@ -16,10 +16,11 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.llm.words import NOT_ALPHANUMERIC, Words, gram_hashes, hash_words, within_texts
+from churnwise.session import materialize
 
 
 def _words(texts: pa.Array) -> Words:
@@ -144,31 +145,36 @@ def _searcher(shared: Broadcast, kind: str, coverage: float):
     return search
 
 
-def benchmark_overlaps(text: Column, benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text",
-                       coverage: float = 0.5, seed: int = 5, block_bytes: int = 32 << 20) -> Column:
-    """Benchmark items that each text covers: an array of ``item_id``, ``coverage`` and ``tiles``.
+def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
+                       item_text_col: str = "text", coverage: float = 0.5, seed: int = 5, block_bytes: int = 32 << 20) -> DataFrame:
+    """Every document with the benchmark items that it covers.
 
-    Words are compared in lower case without punctuation. Null and empty texts
-    cover nothing; items with fewer than ``seed`` words are found where they stand
-    whole, items without words never; repeated items are reported each. All texts
-    meet the benchmark in blocks of about ``block_bytes``; a task holds all blocks.
+    Returns ``doc`` (the input row as a struct, so no name can clash) and ``found``,
+    an array of ``item_id``, ``coverage`` and ``tiles``. Words are compared in lower
+    case without punctuation. Null and empty texts cover nothing; items with fewer
+    than ``seed`` words are found where they stand whole, items without words never;
+    repeated items are reported each; an empty table gives no rows. A benchmark of
+    more than ``block_bytes`` is searched in blocks, one job after another, so that
+    the driver and the tasks hold one block at a time.
     """
-    items = benchmark.select(F.col(item_col).alias("item_id"), F.col(text_col).cast("string").alias("text"))
+    items = benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).cast("string").alias("text"))
     kind = items.schema["item_id"].dataType.simpleString()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + total // block_bytes
-    out = F.array().cast(f"array<struct<item_id:{kind},coverage:double,tiles:int>>")
+    out = docs.select(F.struct("*").alias("doc"), F.array().cast(f"array<struct<item_id:{kind},coverage:double,tiles:int>>").alias("found"))
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         shared = benchmark.sparkSession.sparkContext.broadcast(
             (BenchmarkIndex.build([r["text"] for r in rows], seed), [r["item_id"] for r in rows]))
-        found = _searcher(shared, kind, coverage)(text.cast("string"))["found"]
-        out = found if blocks == 1 else F.concat(out, found)
+        found = _searcher(shared, kind, coverage)(F.col("doc")[text_col].cast("string"))["found"]
+        if block:
+            out = materialize(out)  # or one job would hold the blocks before as well
+        out = out.select("doc", F.concat("found", found).alias("found") if block else found.alias("found"))
     return out
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold half of a benchmark item's words or more, in runs of five words at least; a row for each item."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    found = benchmark_overlaps(docs["text"], spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.select("doc_id", found.alias("found")).select("doc_id", F.explode("found").alias("f")).select("doc_id", "f.*")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    found = benchmark_overlaps(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return found.select("doc.doc_id", F.explode("found").alias("f")).select("doc_id", "f.*")

@@ -42,7 +42,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold half of a benchmark item or more."""
-    return docs.where(F.size(benchmark_overlaps(docs["text"], spark.read.parquet(f"{folder}/benchmark.parquet"))) == 0)
+    found = benchmark_overlaps(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return found.where(F.size("found") == 0).select("doc.*")
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
