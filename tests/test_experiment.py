@@ -1,10 +1,12 @@
 """Report selection, at-risk ranking, the kept model and what is read from its scores."""
 
+import threading
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from churnwise.models import estimators as est
 from churnwise.plans import experiment as ex
 from churnwise.plans import features as fe
 from churnwise.plans.retention import churn_rate_backtest
@@ -96,3 +98,16 @@ def test_comparison_fills_every_cell_and_reports_the_searches(spark, small, monk
         best = min(range(len(curve)), key=lambda i: curve[i]["loss"])
         assert [r["round"] for r in curve if r["best"]] == [best + 1]
         assert len(curve) == 100 or len(curve) == best + 11
+
+
+def test_early_stopping_fits_both_models_at_the_same_time(spark, monkeypatch):
+    both = threading.Barrier(2, timeout=20)
+
+    def fit(train, valid):
+        both.wait()
+        return est.BoostedFit(None, None, {"curve": [0.5, 0.4], "best_round": 2})
+    monkeypatch.setattr(est, "fit_boosted_regressor", fit)
+    monkeypatch.setattr(est, "fit_boosted_classifier", fit)
+    rows = ex.early_stopping_from(ex.Prepared(None, {"original": None}, spark.range(1))).collect()
+    assert [tuple(r) for r in rows] == [(m, i, loss, i == 2) for m in ("boosted_regressor", "boosted_classifier")
+                                        for i, loss in ((1, 0.5), (2, 0.4))]
