@@ -10,7 +10,7 @@ from churnwise.models import estimators as est
 from churnwise.plans import experiment as ex
 from churnwise.plans import features as fe
 from churnwise.plans.retention import churn_rate_backtest
-from churnwise.session import new_run_folder
+from churnwise.session import new_run_folder, store
 from churnwise.streaming.jobs import stream_churn_scoring
 
 
@@ -111,3 +111,16 @@ def test_early_stopping_fits_both_models_at_the_same_time(spark, monkeypatch):
     rows = ex.early_stopping_from(ex.Prepared(None, {"original": None}, spark.range(1))).collect()
     assert [tuple(r) for r in rows] == [(m, i, loss, i == 2) for m in ("boosted_regressor", "boosted_classifier")
                                         for i, loss in ((1, 0.5), (2, 0.4))]
+
+
+def test_training_rows_are_kept_without_their_vectors(spark, small):
+    rows = ex.prepare(spark, small, ["original"]).train["original"]
+    kept = rows.drop(est.VECTOR, "label")
+    assert est.VECTOR in rows.columns and kept.storageLevel.useDisk and not kept.storageLevel.useMemory
+
+
+def test_stored_rows_come_back_whole(spark):
+    rows = spark.createDataFrame([("a", 1.5, None), ("a", 1.5, None), (None, None, 2)], "k string, x double, n tinyint")
+    stored = store(rows)
+    assert stored.dtypes == rows.dtypes and Counter(stored.collect()) == Counter(rows.collect())
+    assert stored.inputFiles() and store(rows.limit(0)).count() == 0
