@@ -196,7 +196,8 @@ def balanced_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kfold_assign(spark: SparkSession, folder: str) -> DataFrame:
-    ft = feature_table_from(customer_view(spark, folder))
+    # Stored, as both the keys and the rows are read.
+    ft = store(feature_table_from(customer_view(spark, folder)).select(KEY, LABEL))
     return sampling.assign_folds(ft, 3, SPLIT_SEED, KEY).select(KEY, LABEL, "fold")
 
 
