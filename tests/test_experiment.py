@@ -113,7 +113,7 @@ def test_early_stopping_fits_both_models_at_the_same_time(spark, monkeypatch):
                                         for i, loss in ((1, 0.5), (2, 0.4))]
 
 
-@pytest.mark.parametrize("query", [fe.downsample, fe.kfold_assign])
+@pytest.mark.parametrize("query", [fe.downsample, fe.kfold_assign, fe.stratified_kfold_assign])
 def test_rows_read_twice_are_joined_once(spark, small, query):
     # Whatever the result still reads was stored on the way.
     assert not [f for f in query(spark, small).inputFiles() if f.endswith("contract.parquet")]
