@@ -19,7 +19,7 @@ from churnwise.operators.metrics import roc_auc_value
 from churnwise.plans.customer import customer_view
 from churnwise.plans.features import INDICATORS, with_indicators
 from churnwise.plans.reports import MONEY, money_sum
-from churnwise.session import materialize
+from churnwise.session import store
 from churnwise.sources.tables import KEY, Sources, read_sources
 from churnwise.streaming.jobs import typed_contract
 
@@ -27,6 +27,9 @@ FIRST_FITTED_MONTH = "2019-10"
 TEST_MONTHS = ("2019-11", "2019-12", "2020-01")
 # Known at the start of a month; total charges and the charge gap are not.
 BACKTEST_FEATURES = ["monthly_charges", "senior_citizen", "tenure"] + [name for name, _, _ in INDICATORS]
+# What exposures and forecasts read of a customer row.
+EXPOSED_COLUMNS = ["customer_id", "begin_date", "end_date", "churned", "tenure_months", "monthly_charges", "senior_citizen"] + [
+    name for name, _, _ in INDICATORS]
 
 
 def retention_curve_from(cv: DataFrame) -> DataFrame:
@@ -72,9 +75,14 @@ def customer_accounts_from(sources: Sources) -> DataFrame:
 
 def exposures(cv: DataFrame) -> DataFrame:
     """One row per complete customer row and month it entered as a subscriber; ``churned`` if it cancelled in it."""
+    return exposures_of(with_indicators(cv))
+
+
+def exposures_of(complete: DataFrame) -> DataFrame:
+    """The same from complete rows with their indicators."""
     months = F.explode(F.array(*[F.lit(m) for m in (FIRST_FITTED_MONTH, *TEST_MONTHS)]))
     first_day = F.to_date(F.concat("month", F.lit("-01")))
-    rows = with_indicators(cv).withColumn("month", months).withColumn("first_day", first_day)
+    rows = complete.withColumn("month", months).withColumn("first_day", first_day)
     rows = rows.where((F.col("begin_date") < F.col("first_day"))
                       & (F.col("end_date").isNull() | (F.col("end_date") >= F.col("first_day"))))
     cancelled = F.coalesce(F.date_format("end_date", "yyyy-MM") == F.col("month"), F.lit(False))
@@ -89,7 +97,7 @@ def churn_rate_backtest_from(cv: DataFrame) -> DataFrame:
     A month without subscribers, or without any in the months before, has no
     expected number and no AUC.
     """
-    rows = materialize(est.assemble(exposures(cv), BACKTEST_FEATURES))
+    rows = est.assemble(store(exposures(cv)), BACKTEST_FEATURES)
     out = []
     for month in TEST_MONTHS:
         before, test = rows.where(F.col("month") < month), rows.where(F.col("month") == month)
@@ -109,12 +117,14 @@ def remaining_tenure_from(cv: DataFrame, months: int = 24) -> DataFrame:
     The chance of cancelling within a month is logistic in the customer's features
     and moves with tenure, the others staying as they are. It is 0 where nobody cancelled.
     """
-    seen = materialize(exposures(cv))
+    # Stored, as both the exposures and the result read them.
+    rows = store(with_indicators(cv).select(*EXPOSED_COLUMNS))
+    seen = store(exposures_of(rows).select("churned", *BACKTEST_FEATURES))
     weights = [0.0] * (len(BACKTEST_FEATURES) + 1)
     cancelled = seen.agg(F.max("churned")).first()[0]
     if cancelled:
         weights = fit_logistic_models(seen, BACKTEST_FEATURES, "churned", [(1.0, None)])[0, 0].tolist()
-    active = with_indicators(cv).where("churned = 0").withColumn("tenure", F.col("tenure_months"))
+    active = rows.where("churned = 0").withColumn("tenure", F.col("tenure_months"))
     per_month = weights[1 + BACKTEST_FEATURES.index("tenure")]
     odds = active.withColumn("odds", margin(weights, BACKTEST_FEATURES))
 

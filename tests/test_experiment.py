@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from churnwise.models import estimators as est
 from churnwise.plans import experiment as ex
 from churnwise.plans import features as fe
-from churnwise.plans.retention import churn_rate_backtest
+from churnwise.plans.retention import churn_rate_backtest, remaining_tenure
 from churnwise.session import new_run_folder, store
 from churnwise.streaming.jobs import stream_churn_scoring
 
@@ -113,7 +113,7 @@ def test_early_stopping_fits_both_models_at_the_same_time(spark, monkeypatch):
                                         for i, loss in ((1, 0.5), (2, 0.4))]
 
 
-@pytest.mark.parametrize("query", [fe.downsample, fe.kfold_assign, fe.stratified_kfold_assign])
+@pytest.mark.parametrize("query", [fe.downsample, fe.kfold_assign, fe.stratified_kfold_assign, remaining_tenure])
 def test_rows_read_twice_are_joined_once(spark, small, query):
     # Whatever the result still reads was stored on the way.
     assert not [f for f in query(spark, small).inputFiles() if f.endswith("contract.parquet")]
