@@ -119,10 +119,11 @@ def test_rows_read_twice_are_joined_once(spark, small, query):
     assert not [f for f in query(spark, small).inputFiles() if f.endswith("contract.parquet")]
 
 
-def test_training_rows_are_kept_without_their_vectors(spark, small):
+def test_training_rows_are_kept_without_their_vectors(spark, small, monkeypatch):
+    kept = []
+    monkeypatch.setattr(ex, "keep_placed", lambda df: kept.append(df) or df)
     rows = ex.prepare(spark, small, ["original"]).train["original"]
-    kept = rows.drop(est.VECTOR, "label")
-    assert est.VECTOR in rows.columns and kept.storageLevel.useDisk and not kept.storageLevel.useMemory
+    assert est.VECTOR in rows.columns and [est.VECTOR in df.columns for df in kept] == [False]
 
 
 def test_stored_rows_come_back_whole(spark):
