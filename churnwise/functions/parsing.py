@@ -18,11 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text forms accepted by the parsers.
-DATE_PATTERN = "yyyy-M-d"
-DATE_REGEX = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
-TIMESTAMP_PATTERN = "yyyy-M-d HH:mm:ss"
-TIMESTAMP_REGEX = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+# Text forms accepted by the parsers. Texts of these forms are cast, which is much faster than a date pattern.
+DATE_REGEX = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+TIMESTAMP_REGEX = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 PLAIN_DECIMAL_REGEX = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 
 
@@ -33,7 +31,7 @@ def _col(c: Column | str) -> Column:
 def is_valid_date(c: Column | str) -> Column:
     """True when the text is a real calendar date of the accepted form."""
     c = _col(c)
-    return c.rlike(DATE_REGEX) & F.try_to_date(c, DATE_PATTERN).isNotNull()
+    return c.rlike(DATE_REGEX) & c.try_cast("date").isNotNull()
 
 
 def parse_date_strict(c: Column | str, name: str = "BeginDate") -> Column:
@@ -41,7 +39,7 @@ def parse_date_strict(c: Column | str, name: str = "BeginDate") -> Column:
     c = _col(c)
     return (
         F.when(c.isNull(), F.lit(None).cast("date"))
-        .when(is_valid_date(c), F.try_to_date(c, DATE_PATTERN))
+        .when(is_valid_date(c), c.try_cast("date"))
         .otherwise(F.raise_error(F.concat(F.lit(f"unparseable {name}: "), c)).cast("date"))
     )
 
@@ -49,13 +47,13 @@ def parse_date_strict(c: Column | str, name: str = "BeginDate") -> Column:
 def is_valid_timestamp(c: Column | str) -> Column:
     """True when the text is a real date and time of the accepted form."""
     c = _col(c)
-    return c.rlike(TIMESTAMP_REGEX) & F.try_to_timestamp(c, F.lit(TIMESTAMP_PATTERN)).isNotNull()
+    return c.rlike(TIMESTAMP_REGEX) & c.try_cast("timestamp_ntz").isNotNull()
 
 
 def parse_timestamp_lenient(c: Column | str) -> Column:
     """Text to a zone-less timestamp; anything unparseable becomes null."""
     c = _col(c)
-    return F.when(is_valid_timestamp(c), F.to_timestamp_ntz(c, F.lit(TIMESTAMP_PATTERN)))
+    return F.when(c.rlike(TIMESTAMP_REGEX), c.try_cast("timestamp_ntz"))
 
 
 def is_plain_decimal(c: Column | str) -> Column:

@@ -103,7 +103,7 @@ def source_validation_from(sources: Sources, snapshot: _dt.datetime = SNAPSHOT_D
                                & ~F.coalesce(parsing.is_valid_timestamp(end), F.lit(False)), 1))
                 .alias("bad_end_date"),
                 F.count(F.when(~valid_begin, 1)).alias("bad_begin_date"),
-                F.count(F.when(valid_begin & (F.try_to_date(begin, parsing.DATE_PATTERN)
+                F.count(F.when(valid_begin & (begin.try_cast("date")
                                               > F.lit(snapshot.date())), 1))
                 .alias("begins_after_cutoff"),
             )

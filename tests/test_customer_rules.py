@@ -117,3 +117,14 @@ def test_hot_keys_are_those_above_the_threshold(spark):
     keys = spark.createDataFrame([(f"k{i}",) for i in range(300)] + [("house",)] * 30 + [("shop",)] * 21 + [("home",)] * 20, "k string")
     assert sorted(hot_keys(keys, "k", min_rows=20)) == ["house", "shop"]
     assert hot_keys(keys, "k", min_rows=30) == []
+
+
+def test_dates_are_cast_and_not_matched_to_a_pattern(spark):
+    from churnwise.functions import parsing
+    texts = ["2020-1-5", "2020-02-29", "2019-02-29", "0000-01-01", "2020-01", " 2020-01-01", "2020-13-01", "No", None]
+    ends = ["2020-1-5 01:02:03", "2019-02-29 00:00:00", "2020-01-01 24:00:00", "2020-01-01T00:00:00", "2020-01-01", None]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(parsing.is_valid_date("t"))
+    assert [r[0] for r in got.collect()] == [True, True, False, False, False, False, False, False, False]
+    got = spark.createDataFrame([(t,) for t in ends], "t string").select(parsing.parse_timestamp_lenient("t"))
+    assert [str(r[0]) for r in got.collect()] == ["2020-01-05 01:02:03"] + ["None"] * 5
+    assert "yyyy" not in got._jdf.queryExecution().optimizedPlan().toString()
