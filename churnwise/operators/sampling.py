@@ -82,9 +82,13 @@ def place_rows(df: DataFrame, seed: int = 1234) -> DataFrame:
     rows to be worth a task.
     """
     parts = max(1, math.ceil(df.count() / ROWS_PER_PARTITION))
-    ranked = with_seeded_rank(df, seed)
-    return (ranked.repartitionById(parts, F.pmod("__rank", F.lit(parts)).cast("int"))
-            .sortWithinPartitions("__rank").drop("__rank", "__n"))
+    h = row_hash(seed, df.columns)
+    # Copies of a row have places of their own, so a large group of them fills no partition.
+    copies = expand_copies(df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies")).withColumn("__one", F.lit(1)),
+                           "__copies", "__one", "__copy", spread=False)
+    placed = copies.withColumn("__h", h).repartitionById(
+        parts, F.pmod(F.xxhash64("__h", "__copy"), F.lit(parts)).cast("int"))
+    return placed.sortWithinPartitions(hash_bucket(F.col("__h")), "__h", *df.columns).select(*df.columns)
 
 
 def upsample(df: DataFrame, label: str = "churned", repeat: int = 3,

@@ -158,3 +158,16 @@ def test_approximate_auc_keeps_heavy_neighbours_apart(spark):
 def test_number_with_line_end_is_not_plain(spark):
     df = spark.createDataFrame([("30.00\n",), ("30.00",)], "t string")
     assert [r[0] for r in df.select(parse_amount_or_zero("t")).collect()] == [0.0, 30.0]
+
+
+def test_rows_are_placed_by_two_shuffles_whatever_their_order(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "ROWS_PER_PARTITION", 100)
+    df = spark.createDataFrame([(i, i / 7) for i in range(300)] + [(-1, None)] * 300, "a int, b double")
+    placed = sampling.place_rows(df.repartition(3))
+    parts = placed.rdd.glom().collect()
+    assert parts == sampling.place_rows(df.repartition(5).orderBy(F.desc("a"))).rdd.glom().collect()
+    assert sorted(r[0] for p in parts for r in p) == sorted([*range(300), *[-1] * 300])
+    # Copies of one row are spread as well.
+    assert len(parts) == 6 and all(sum(r[0] == -1 for r in p) > 10 for p in parts)
+    plan = sampling.place_rows(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2
