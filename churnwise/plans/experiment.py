@@ -51,13 +51,14 @@ class Prepared:
     valid: DataFrame
 
 
-def prepare(spark: SparkSession, folder: str, samplings: Sequence[str] = fe.SAMPLINGS) -> Prepared:
+def prepare(spark: SparkSession, folder: str, samplings: Sequence[str] = fe.SAMPLINGS, placed: bool = True) -> Prepared:
     """Build, scale and keep the training sets and their samplings once.
 
+    Least squares draws no random numbers, so it needs no rows ``placed`` and reads the stored sets.
     Feature vectors are put together as rows are read; kept ones would double the rows' size.
     """
     sets = fe.training_sets_for(spark, folder)
-    train = {s: est.assemble(keep_placed(sets.sampled(s))) for s in samplings}
+    train = {s: est.assemble(keep_placed(sets.sampled(s)) if placed else sets.sampled(s, placed=False)) for s in samplings}
     return Prepared(sets, train, est.assemble(sets.valid))
 
 
@@ -91,7 +92,7 @@ def fit_fixed(name: str, train: DataFrame, valid: DataFrame):
 
 def model_scores(spark: SparkSession, folder: str, name: str, sampling: str = "original") -> DataFrame:
     """Validation rows scored by one model family trained under one sampling."""
-    p = prepare(spark, folder, [sampling])
+    p = prepare(spark, folder, [sampling], placed=name != "linear_regression")
     return fit_fixed(name, p.train[sampling], p.valid)(p.valid)
 
 

@@ -46,7 +46,8 @@ DOWNSAMPLE_FRACTION = 0.3
 
 def _complete_condition():
     cond = None
-    for c in ["monthly_charges", "total_charges", "senior_citizen", "tenure_months", "charge_gap"]:
+    # The charge gap is defined where these are. Testing it too would parse every date again.
+    for c in ["monthly_charges", "total_charges", "senior_citizen", "tenure_months"]:
         cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
     return cond
 
@@ -84,14 +85,16 @@ class TrainingSets:
     def valid(self) -> DataFrame:
         return self.rows.where(F.col("split") == "valid").drop("split")
 
-    def sampled(self, sampling_name: str) -> DataFrame:
-        """Scaled training rows under one sampling.
+    def sampled(self, sampling_name: str, placed: bool = True) -> DataFrame:
+        """Scaled training rows under one sampling, ``placed`` for fits that draw random numbers per partition.
 
         Rows are chosen by their unscaled values: the last digits of scaled ones
         depend on the order in which Spark summed the statistics.
         """
         train = self.unscaled.where(F.col("split") == "train").drop("split")
-        chosen = sampling.place_rows(resample(train, sampling_name), SAMPLE_SEED)
+        chosen = resample(train, sampling_name)
+        if placed:
+            chosen = sampling.place_rows(chosen, SAMPLE_SEED)
         return self.scaler.transform(chosen).select(*FEATURE_TABLE_COLUMNS)
 
 

@@ -131,3 +131,9 @@ def test_stored_rows_come_back_whole(spark):
     stored = store(rows)
     assert stored.dtypes == rows.dtypes and Counter(stored.collect()) == Counter(rows.collect())
     assert stored.inputFiles() and store(rows.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("query", [ex.linear_regression])
+def test_least_squares_reads_the_stored_rows_as_they_are(spark, small, monkeypatch, query):
+    monkeypatch.setattr(fe.sampling, "place_rows", None)
+    assert query(spark, small).count() > 0
