@@ -336,7 +336,7 @@ def score_customers(spark: SparkSession, folder: str, model_path: str | None = N
     if model_path:
         final, sets = load_model(spark, model_path), fe.training_sets_for(spark, folder)
         return final.score(sets.unscaled).select(est.KEY, est.LABEL, "score", "split")
-    p = prepare(spark, folder, ["original"])
+    p = prepare(spark, folder, ["original"], placed=False)
     return fit_final(p).score_scaled(p.sets.rows).select(est.KEY, est.LABEL, "score", "split")
 
 
@@ -393,7 +393,7 @@ VARIABLES = {c: [c] for c in ("monthly_charges", "total_charges", "senior_citize
 
 def churn_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """How much each variable moves an active customer's score from the mean score, and which raises it most."""
-    p = prepare(spark, folder, ["original"])
+    p = prepare(spark, folder, ["original"], placed=False)
     final = fit_final(p)
     means = p.train["original"].agg(*[F.avg(c).alias(c) for c in fe.FEATURES]).first()
     weights = dict(zip(est.FEATURES, (float(w) for w in final.model.coefficients)))
