@@ -133,7 +133,7 @@ def test_stored_rows_come_back_whole(spark):
     assert stored.inputFiles() and store(rows.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("query", [ex.linear_regression, ex.at_risk_customers])
+@pytest.mark.parametrize("query", [ex.linear_regression, ex.grid_search_linear, ex.at_risk_customers])
 def test_least_squares_reads_the_stored_rows_as_they_are(spark, small, monkeypatch, query):
     monkeypatch.setattr(fe.sampling, "place_rows", None)
     assert query(spark, small).count() > 0
