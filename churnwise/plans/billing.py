@@ -8,6 +8,8 @@ share of all contracts is as cheap as any other, and no two contracts are paired
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,12 +18,16 @@ from churnwise.plans.reports import MONEY
 from churnwise.sources.tables import read_table
 from churnwise.streaming.jobs import typed_contract
 
+# Contract rows that a task compares at once to find equal ones.
+ROWS_PER_PARTITION = 250_000
 MOVES = ["joined", "returned", "raised", "lowered", "left"]
 
 
 def _contracts(raw: DataFrame) -> DataFrame:
     """Typed contracts, equal rows once, with the day from which they no longer run."""
-    return typed_contract(raw.distinct()).withColumn("stop", F.to_date("end_date"))
+    # Few rows are equal, so removing some before the shuffle would only fill each task's memory.
+    parts = max(1, math.ceil(raw.count() / ROWS_PER_PARTITION))
+    return typed_contract(raw.repartition(parts, *raw.columns).distinct()).withColumn("stop", F.to_date("end_date"))
 
 
 def overlapping_contracts_from(contract: DataFrame) -> DataFrame:

@@ -11,3 +11,12 @@ def test_months_and_types_are_all_paired(spark):
     got = {(r[0], r[1]): tuple(r)[2:] for r in monthly_churn_by_contract_from(cv).collect()}
     assert got == {("2019-03", "a"): (1, 2, 0.5), ("2019-03", "b"): (0, 1, 0.0), ("2019-03", None): (0, 1, 0.0),
                    ("2019-04", "a"): (0, 2, 0.0), ("2019-04", "b"): (0, 1, 0.0), ("2019-04", None): (1, 1, 1.0)}
+
+
+def test_contracts_are_compared_in_more_parts_as_they_grow(spark, monkeypatch):
+    from churnwise.plans import billing
+    from churnwise.sources.tables import SCHEMAS
+    monkeypatch.setattr(billing, "ROWS_PER_PARTITION", 10)
+    rows = [(f"c{i % 35}", "2019-01-01", "No", "One year", "No", "Mailed check", 1.0, "1.00") for i in range(70)]
+    found = billing._contracts(spark.createDataFrame(rows, SCHEMAS["contract"]))
+    assert found.rdd.getNumPartitions() == 7 and found.count() == 35
