@@ -130,3 +130,22 @@ def test_approximate_neighbours_rank_churn_about_as_well(sets):
     exact, approximate = (roc_auc_value(knn_scores(sets.train, sets.valid, fe.FEATURES, fe.CONTINUOUS_FEATURES, 50, fast),
                                         "churned", "score") for fast in (False, True))
     assert approximate == pytest.approx(exact, abs=0.05)
+
+
+def test_neighbours_across_cells_match_brute_force(spark, monkeypatch):
+    """Small cells, many equal distances, one row repeated often, and rows far from all others."""
+    from churnwise.models import knn
+    monkeypatch.setattr(knn, "CELL_ROWS", 150)
+    rng, k = np.random.default_rng(3), 10
+    x = np.column_stack([rng.integers(0, 12, 1500) / 4, rng.integers(0, 12, 1500) / 4, rng.integers(0, 2, 1500)])
+    x[:300], x[300:305, 0] = [1.0, 1.0, 0.0], [40, 41, 42, -30, -31]
+    keys, label = rng.permutation(1500) + 10_000, rng.integers(0, 2, 1500)
+    rows = spark.createDataFrame([(str(i), int(c), *map(float, r)) for i, c, r in zip(keys, label, x)],
+                                 "customer_id string, churned int, a double, b double, c double")
+    few = rows.where("customer_id < '10007'")
+    got = {r["customer_id"]: r["scores"] for r in
+           knn.knn_scores_of_sets([rows, few], rows, ["a", "b", "c"], ["a", "b"], k).collect()}
+    assert len(got) == 1500
+    for key, point in zip(keys, x):
+        nearest = np.lexsort((keys, ((x - point) ** 2).sum(axis=1)))[:k]
+        assert got[str(key)] == pytest.approx([label[nearest].mean(), label[keys < 10_007].mean()])
